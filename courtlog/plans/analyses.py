@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from courtlog.functions import round_ratio
 from courtlog.operators import argmax_label, top_k_with_ties, unpivot_sides
 from courtlog.plans import games, players
+from courtlog.plans.events import VALID_EVENTS_CTE
+from courtlog.sources.feed import FEED_LOG_CTE
 
 
 def team_totals(events: DataFrame) -> DataFrame:
@@ -121,3 +123,63 @@ def high_scorer_share(events: DataFrame, threshold: int = 40, count_placeholder:
 def losses_per_team(events: DataFrame) -> DataFrame:
     """Games lost per team; a drawn final margin counts under a NULL loser."""
     return games.game_outcomes(events).groupBy("loser").agg(F.count(F.lit(1)).alias("losses"))
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+def sql_team_totals(src: str) -> str:
+    return f"""SELECT team_name, sum(points)::BIGINT AS total_score, count(*) AS games FROM (
+    SELECT visitor_team AS team_name, visitor_points AS points FROM ({games.sql_game_final_scores(src)})
+    UNION ALL SELECT home_team, home_points FROM ({games.sql_game_final_scores(src)}))
+  GROUP BY team_name"""
+
+
+TEAM_TOTALS_RANKED_SQL = VALID_EVENTS_CTE + f"""
+SELECT team_name, total_score, games, rank() OVER (ORDER BY total_score DESC NULLS LAST)::INTEGER AS rank
+FROM ({sql_team_totals("ev")})"""
+
+TOP_TEAMS_SQL = VALID_EVENTS_CTE + f"""
+SELECT team_name, total_score, rank FROM (
+  SELECT team_name, total_score, rank() OVER (ORDER BY total_score DESC NULLS LAST)::INTEGER AS rank
+  FROM ({sql_team_totals("ev")}))
+WHERE rank <= 5"""
+
+PERIOD_TOTALS_SQL = VALID_EVENTS_CTE + f"""
+SELECT period, sum(visitor_points + home_points)::BIGINT AS total_score, count(*) AS total_games
+FROM ({games.sql_period_points("ev")}) GROUP BY period"""
+
+AVG_POINTS_PER_PERIOD_SQL = VALID_EVENTS_CTE + f""",
+t AS (SELECT period, coalesce(sum(visitor_points + home_points), 0)::BIGINT AS total, count(*)::BIGINT AS games
+      FROM ({games.sql_period_points("ev")}) GROUP BY period)
+SELECT period AS quarter,
+  sign(total) * ((abs(total) * 200 + games) // (2 * games))::DOUBLE / 100 AS average_score
+FROM t"""
+
+BEST_PERIOD_PER_TEAM_SQL = FEED_LOG_CTE + f""",
+q AS (SELECT team, period, sum(points)::BIGINT AS points FROM ({games.sql_team_period_points("feed_log")})
+      WHERE points IS NOT NULL GROUP BY team, period)
+SELECT team, period, points FROM q
+QUALIFY row_number() OVER (PARTITION BY team ORDER BY points DESC, period) = 1"""
+
+TOP_SCORER_SQL = FEED_LOG_CTE + f""",
+s AS (
+  SELECT game_id, player1_name AS player_name, {players.SQL_STRICT_POINTS} AS points, eventid, eventnum
+  FROM feed_log WHERE {players.SQL_SCORING}
+),
+pg AS (
+  SELECT * FROM s WHERE points IS NOT NULL AND player_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, player_name ORDER BY eventid DESC, eventnum DESC, points DESC) = 1
+)
+SELECT player_name, sum(points)::BIGINT AS total_points FROM pg GROUP BY player_name
+HAVING sum(points) > 0 ORDER BY total_points DESC, player_name LIMIT 1"""
+
+HIGH_SCORER_SHARE_SQL = FEED_LOG_CTE + f""",
+pop AS ({players.sql_distinct_participants("feed_log")}),
+top AS (SELECT DISTINCT player_id FROM ({players.sql_latest_loose_points("feed_log")}) WHERE points >= 40),
+c AS (SELECT (SELECT count(*) FROM pop) AS total_players, (SELECT count(*) FROM top) AS qualifying_players)
+SELECT total_players, qualifying_players,
+  CASE WHEN total_players > 0 THEN ((qualifying_players * 20000 + total_players) // (2 * total_players))::DOUBLE / 100 END AS percentage
+FROM c"""
+
+LOSSES_PER_TEAM_SQL = FEED_LOG_CTE + f"""
+SELECT loser, count(*) AS losses FROM ({games.sql_game_outcomes("feed_log")}) GROUP BY loser"""

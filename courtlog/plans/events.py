@@ -139,3 +139,71 @@ def scoring_plays(game_events: DataFrame) -> DataFrame:
             home.alias("home_score"),
         )
     )
+
+
+# --- SQL statements of the same results, for DuckDB over a view ``game_events`` ---
+
+VALID_EVENTS_CTE = """WITH ev AS (
+  SELECT * FROM game_events
+  WHERE eventid IS NOT NULL AND eventnum IS NOT NULL AND period IS NOT NULL AND game_id IS NOT NULL AND game_id <> ''
+)"""
+
+_ALL = ", ".join(EVENT_NAMES)
+
+CLEAN_EVENT_TABLE_SQL = VALID_EVENTS_CTE + f"""
+SELECT {_ALL}, count(*) AS copies FROM ev GROUP BY ALL"""
+
+SHIFTED_ROW_QUARANTINE_SQL = f"""WITH rows AS (
+  SELECT {_ALL}, count(*) AS copies FROM game_events GROUP BY ALL
+), flagged AS (
+  SELECT game_id, eventnum, eventid, copies,
+    CASE WHEN coalesce(upper(game_id) = 'GAME_ID', false) THEN 'header'
+         WHEN eventid IS NULL AND (game_id IS NULL OR game_id = '') THEN 'empty'
+         WHEN period IS NULL OR period < 1 OR period > 10 THEN 'bad_period'
+         WHEN NOT coalesce(regexp_full_match(pctimestring, '[0-9]+:[0-9][0-9]'), false) THEN 'bad_clock'
+         WHEN player1_id IS NULL THEN 'bad_player' END AS reason
+  FROM rows
+)
+SELECT game_id, eventnum, eventid, reason, copies FROM flagged WHERE reason IS NOT NULL"""
+
+EVENTID_ORDER_CONFLICTS_SQL = VALID_EVENTS_CTE + f""",
+d AS (SELECT DISTINCT {_ALL} FROM ev),
+o AS (
+  SELECT game_id, eventnum, eventid,
+    coalesce(eventid < lag(eventid) OVER (PARTITION BY game_id ORDER BY eventnum, eventid), false) AS inv
+  FROM d
+), per_num AS (
+  SELECT game_id, eventnum, count(*) AS n, sum(inv::BIGINT) AS inv FROM o GROUP BY game_id, eventnum
+)
+SELECT game_id, sum(inv)::BIGINT AS inversions, sum((n > 1)::BIGINT)::BIGINT AS repeated_eventnum
+FROM per_num GROUP BY game_id HAVING sum(inv) > 0"""
+
+ID_NAME_CONFLICTS_SQL = VALID_EVENTS_CTE + """,
+pairs AS (
+  SELECT 'player' AS kind, player1_id AS id, player1_name AS name FROM ev
+  UNION ALL SELECT 'team', player1_team_id, player1_team_nickname FROM ev
+  UNION ALL SELECT 'player', player2_id, player2_name FROM ev
+  UNION ALL SELECT 'team', player2_team_id, player2_team_nickname FROM ev
+  UNION ALL SELECT 'player', player3_id, player3_name FROM ev
+  UNION ALL SELECT 'team', player3_team_id, player3_team_nickname FROM ev
+), counted AS (
+  SELECT kind, id, name, count(*) AS rows FROM pairs
+  WHERE id IS NOT NULL AND id <> 0 AND name IS NOT NULL AND name <> '' GROUP BY kind, id, name
+)
+SELECT kind, id, name, rows FROM counted
+QUALIFY count(*) OVER (PARTITION BY kind, id) >= 2"""
+
+SCORING_PLAYS_SQL = VALID_EVENTS_CTE + rf""",
+d AS (SELECT DISTINCT {_ALL} FROM ev),
+s AS (SELECT *, string_split(replace(score, ' ', ''), '-') AS parts FROM d
+      WHERE coalesce(contains(homedescription, 'PTS'), false) OR coalesce(contains(visitordescription, 'PTS'), false))
+SELECT game_id, eventnum, eventid, period,
+  CASE WHEN coalesce(contains(visitordescription, 'PTS'), false) THEN 'visitor' ELSE 'home' END AS side,
+  player1_id AS player_id,
+  coalesce(TRY_CAST(nullif(regexp_extract(visitordescription, '(?s).*\((\d+) PTS\)', 1), '') AS INTEGER),
+           TRY_CAST(nullif(regexp_extract(homedescription, '(?s).*\((\d+) PTS\)', 1), '') AS INTEGER)) AS strict_points,
+  TRY_CAST(nullif(regexp_extract(CASE WHEN coalesce(contains(homedescription, 'PTS'), false) THEN homedescription ELSE visitordescription END,
+           '(\d+) PTS', 1), '') AS INTEGER) AS loose_points,
+  CASE WHEN regexp_full_match(parts[1], '[0-9]+') THEN TRY_CAST(parts[1] AS INTEGER) END AS visitor_score,
+  CASE WHEN regexp_full_match(parts[2], '[0-9]+') THEN TRY_CAST(parts[2] AS INTEGER) END AS home_score
+FROM s"""

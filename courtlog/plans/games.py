@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlog.functions import has_pts, present, score_parts, signed_int
+from courtlog.plans.events import VALID_EVENTS_CTE
+from courtlog.sources.feed import FEED_LOG_CTE
 from courtlog.operators import (
     earliest_per_key,
     latest_per_key,
@@ -186,3 +188,108 @@ def game_outcomes(events: DataFrame) -> DataFrame:
         F.when(m < 0, F.col("visitor_team")).when(m > 0, F.col("home_team")).alias("loser"),
         F.when(m < 0, F.col("home_team")).when(m > 0, F.col("visitor_team")).alias("winner"),
     )
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+
+SQL_HAS_PTS = "coalesce(contains({c}, 'PTS'), false)"
+
+
+def sql_score_part(score: str, i: int) -> str:
+    part = f"string_split(replace({score}, ' ', ''), '-')[{i}]"
+    return f"CASE WHEN regexp_full_match({part}, '[0-9]+') THEN TRY_CAST({part} AS INTEGER) END"
+
+
+def sql_game_teams(src: str) -> str:
+    home = SQL_HAS_PTS.format(c="homedescription")
+    visitor = SQL_HAS_PTS.format(c="visitordescription")
+    return f"""SELECT game_id,
+    max(CASE WHEN {home} THEN player1_team_nickname END) AS home_team,
+    max(CASE WHEN {visitor} THEN player1_team_nickname END) AS visitor_team
+  FROM {src} WHERE {home} OR {visitor} GROUP BY game_id"""
+
+
+def sql_final_scores(src: str) -> str:
+    return f"""SELECT game_id, {sql_score_part('score', 1)} AS visitor_points, {sql_score_part('score', 2)} AS home_points
+  FROM {src} WHERE score IS NOT NULL AND score <> ''
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY period DESC, eventnum DESC, eventid DESC, score DESC) = 1"""
+
+
+def sql_game_final_scores(src: str) -> str:
+    return f"""SELECT t.game_id, t.visitor_team, f.visitor_points, t.home_team, f.home_points
+  FROM ({sql_game_teams(src)}) t LEFT JOIN ({sql_final_scores(src)}) f USING (game_id)"""
+
+
+def sql_last_score_per_period(src: str) -> str:
+    return f"""SELECT game_id, period, {sql_score_part('score', 1)} AS visitor_score, {sql_score_part('score', 2)} AS home_score
+  FROM {src} WHERE score IS NOT NULL AND score <> '' AND period IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, period ORDER BY eventnum DESC, eventid DESC, score DESC) = 1"""
+
+
+def sql_period_points(src: str) -> str:
+    # lag's default applies only when there is no previous row.
+    return f"""SELECT game_id, period,
+    (visitor_score - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(visitor_score) OVER w END)::INTEGER AS visitor_points,
+    (home_score - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(home_score) OVER w END)::INTEGER AS home_points
+  FROM ({sql_last_score_per_period(src)})
+  WINDOW w AS (PARTITION BY game_id ORDER BY period)"""
+
+
+def sql_period_end_deltas(src: str) -> str:
+    return f"""SELECT game_id, period,
+    (v - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(v) OVER w END)::INTEGER AS visitor_points,
+    (h - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(h) OVER w END)::INTEGER AS home_points
+  FROM (
+    SELECT game_id, period, {sql_score_part('score', 1)} AS v, {sql_score_part('score', 2)} AS h
+    FROM {src} WHERE pctimestring = '0:00' AND period BETWEEN 1 AND 4 AND score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY game_id, period ORDER BY eventid DESC, eventnum DESC, score DESC) = 1)
+  WINDOW w AS (PARTITION BY game_id ORDER BY period)"""
+
+
+def sql_team_period_points(src: str) -> str:
+    return f"""SELECT * FROM (
+    SELECT d.game_id, d.period, t.visitor_team AS team, d.visitor_points AS points
+    FROM ({sql_period_end_deltas(src)}) d JOIN ({sql_game_teams(src)}) t USING (game_id)
+    UNION ALL
+    SELECT d.game_id, d.period, t.home_team, d.home_points
+    FROM ({sql_period_end_deltas(src)}) d JOIN ({sql_game_teams(src)}) t USING (game_id))
+  WHERE team IS NOT NULL"""
+
+
+def sql_game_matchups(src: str) -> str:
+    v = SQL_HAS_PTS.format(c="visitordescription")
+    h = SQL_HAS_PTS.format(c="homedescription")
+    return f"""SELECT v.game_id, v.team AS visitor_team, h.team AS home_team
+  FROM (SELECT game_id, player1_team_nickname AS team FROM {src} WHERE {v}
+        QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY eventid, eventnum) = 1) v
+  JOIN (SELECT game_id, player1_team_nickname AS team FROM {src} WHERE {h}
+        QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY eventid, eventnum) = 1) h USING (game_id)"""
+
+
+def sql_last_margin(src: str) -> str:
+    return f"""SELECT game_id, CAST(scoremargin AS INTEGER) AS margin FROM {src}
+  WHERE regexp_full_match(scoremargin, '-?[0-9]+') AND TRY_CAST(scoremargin AS INTEGER) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY eventid DESC, eventnum DESC, TRY_CAST(scoremargin AS INTEGER) DESC) = 1"""
+
+
+def sql_game_outcomes(src: str) -> str:
+    return f"""SELECT m.game_id, m.visitor_team, m.home_team, l.margin,
+    CASE WHEN l.margin < 0 THEN m.visitor_team WHEN l.margin > 0 THEN m.home_team END AS loser,
+    CASE WHEN l.margin < 0 THEN m.home_team WHEN l.margin > 0 THEN m.visitor_team END AS winner
+  FROM ({sql_game_matchups(src)}) m JOIN ({sql_last_margin(src)}) l USING (game_id)"""
+
+
+GAME_TEAMS_SQL = VALID_EVENTS_CTE + "\n" + sql_game_teams("ev")
+GAME_FINAL_SCORES_SQL = VALID_EVENTS_CTE + "\n" + sql_game_final_scores("ev")
+LAST_SCORE_PER_PERIOD_SQL = VALID_EVENTS_CTE + "\n" + sql_last_score_per_period("ev")
+PERIOD_POINTS_PER_GAME_SQL = VALID_EVENTS_CTE + "\n" + sql_period_points("ev")
+PERIOD_END_DELTAS_SQL = FEED_LOG_CTE + "\n" + sql_period_end_deltas("feed_log")
+TEAM_PERIOD_POINTS_SQL = FEED_LOG_CTE + "\n" + sql_team_period_points("feed_log")
+FIRST_OPPOSING_PAIR_SQL = FEED_LOG_CTE + """
+SELECT game_id, player1_team_nickname AS team1, player2_team_nickname AS team2 FROM feed_log
+WHERE player1_team_nickname IS NOT NULL AND player2_team_nickname IS NOT NULL AND player1_team_nickname <> player2_team_nickname
+QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY eventid, eventnum, team1, team2) = 1"""
+GAME_MATCHUPS_SQL = FEED_LOG_CTE + "\n" + sql_game_matchups("feed_log")
+LAST_MARGIN_PER_GAME_SQL = FEED_LOG_CTE + "\n" + sql_last_margin("feed_log")
+GAME_OUTCOMES_SQL = FEED_LOG_CTE + "\n" + sql_game_outcomes("feed_log")

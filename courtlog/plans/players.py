@@ -17,6 +17,8 @@ from courtlog.functions import (
     strict_points,
 )
 from courtlog.operators import latest_per_key
+from courtlog.plans.events import VALID_EVENTS_CTE
+from courtlog.sources.feed import FEED_LOG_CTE
 
 PLAYER_SLOTS = ("player1_id", "player2_id", "player3_id")
 
@@ -183,3 +185,78 @@ def clutch_scoring(events: DataFrame, last_seconds: int = 120, from_period: int
         F.coalesce(F.sum("_pts"), F.lit(0)).cast("long").alias("clutch_points"),
         F.count(F.lit(1)).alias("clutch_games"),
     )
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+SQL_STRICT_POINTS = r"""coalesce(
+    TRY_CAST(nullif(regexp_extract(visitordescription, '(?s).*\((\d+) PTS\)', 1), '') AS INTEGER),
+    TRY_CAST(nullif(regexp_extract(homedescription, '(?s).*\((\d+) PTS\)', 1), '') AS INTEGER))"""
+SQL_LOOSE_POINTS = r"""TRY_CAST(nullif(regexp_extract(
+    CASE WHEN coalesce(contains(homedescription, 'PTS'), false) THEN homedescription ELSE visitordescription END,
+    '(\d+) PTS', 1), '') AS INTEGER)"""
+SQL_SCORING = "(coalesce(contains(homedescription, 'PTS'), false) OR coalesce(contains(visitordescription, 'PTS'), false))"
+
+
+def sql_player_game_points(src: str) -> str:
+    return f"""SELECT game_id, player1_id AS player_id, player1_name AS player_name, {SQL_STRICT_POINTS} AS points
+  FROM {src} WHERE {SQL_SCORING} AND player1_id IS NOT NULL AND player1_id <> 0 AND {SQL_STRICT_POINTS} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, player1_id
+    ORDER BY eventid DESC, eventnum DESC, points DESC, player_name DESC NULLS LAST) = 1"""
+
+
+def sql_latest_loose_points(src: str) -> str:
+    return f"""SELECT game_id, player1_id AS player_id, {SQL_LOOSE_POINTS} AS points
+  FROM {src} WHERE {SQL_SCORING} AND player1_id IS NOT NULL AND player1_id <> 0 AND {SQL_LOOSE_POINTS} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, player1_id ORDER BY eventid DESC, eventnum DESC, points DESC) = 1"""
+
+
+def sql_distinct_participants(src: str) -> str:
+    return f"""SELECT DISTINCT player_id FROM (
+    SELECT player1_id AS player_id FROM {src} UNION ALL SELECT player2_id FROM {src} UNION ALL SELECT player3_id FROM {src})
+  WHERE player_id IS NOT NULL AND player_id <> 0"""
+
+
+PLAYER_GAME_POINTS_SQL = VALID_EVENTS_CTE + "\n" + sql_player_game_points("ev")
+LATEST_POINTS_PER_PLAYER_ID_SQL = FEED_LOG_CTE + "\n" + sql_latest_loose_points("feed_log")
+HIGH_SCORER_GAMES_SQL = FEED_LOG_CTE + f"\nSELECT * FROM ({sql_latest_loose_points('feed_log')}) WHERE points >= 40"
+DISTINCT_PARTICIPANTS_SQL = FEED_LOG_CTE + "\n" + sql_distinct_participants("feed_log")
+
+PLAYER_SEASON_TOTALS_SQL = VALID_EVENTS_CTE + f""",
+pg AS ({sql_player_game_points("ev")}),
+names AS (
+  SELECT player_id, player_name FROM (SELECT player_id, player_name, count(*) AS n FROM pg GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY n DESC, player_name NULLS LAST) = 1
+)
+SELECT player_id, names.player_name, count(*) AS games, sum(points)::BIGINT AS total_points,
+  sum(points) / count(*) AS avg_points, max(points) AS best_game, sum((points >= 40)::BIGINT)::BIGINT AS forty_point_games
+FROM pg JOIN names USING (player_id) GROUP BY player_id, names.player_name"""
+
+ASSIST_PAIRS_SQL = VALID_EVENTS_CTE + f""",
+d AS (SELECT DISTINCT * FROM ev),
+a AS (
+  SELECT * FROM d
+  WHERE (coalesce(contains(homedescription, 'PTS') AND contains(homedescription, 'AST'), false)
+         OR coalesce(contains(visitordescription, 'PTS') AND contains(visitordescription, 'AST'), false))
+    AND player1_id IS NOT NULL AND player1_id <> 0 AND player2_id IS NOT NULL AND player2_id <> 0
+    AND player1_team_id IS NOT NULL AND player1_team_id = player2_team_id
+)
+SELECT player2_id AS passer_id, player1_id AS scorer_id, count(*) AS assists, count(DISTINCT game_id) AS games
+FROM a GROUP BY ALL"""
+
+CLUTCH_SCORING_SQL = FEED_LOG_CTE + f""",
+s AS (
+  SELECT game_id, player1_id AS player_id, eventid, eventnum, period, pctimestring, {SQL_STRICT_POINTS} AS pts
+  FROM feed_log WHERE {SQL_SCORING} AND player1_id IS NOT NULL AND player1_id <> 0
+),
+i AS (
+  SELECT *, pts - coalesce(last_value(pts IGNORE NULLS) OVER (PARTITION BY game_id, player_id ORDER BY eventid, eventnum
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS inc
+  FROM s
+),
+c AS (
+  SELECT * FROM i WHERE period >= 4 AND regexp_full_match(pctimestring, '[0-9]+:[0-9][0-9]')
+    AND CAST(split_part(pctimestring, ':', 1) AS INTEGER) * 60 + CAST(split_part(pctimestring, ':', 2) AS INTEGER) <= 120
+)
+SELECT player_id, coalesce(sum(inc), 0)::BIGINT AS clutch_points, count(DISTINCT game_id) AS clutch_games
+FROM c GROUP BY player_id"""

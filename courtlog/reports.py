@@ -2,16 +2,24 @@
 
 Each function takes a SparkSession and the folder holding ``game_events``,
 ``event_lines`` and ``subtotal_lines`` (one Parquet dataset each) and returns a
-lazy DataFrame. Reports over the event table use its valid rows; reports over
-the live feed first build the current event log from the raw lines.
+DataFrame. Reports over the event table use its valid rows; reports over the
+live feed first build the current event log from the raw lines.
+
+Reports that declare tables or run streams keep their files (table data,
+stream checkpoints and sinks) in fresh folders under the session's
+``spark.checkpoint.dir``, the shared folder of the cluster.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.plans import analyses, events, games, players
-from courtlog.sources import feed, tables
+from courtlog.plans import analyses, approx, events, flow, games, models, players, ratings, season, staged
+from courtlog.session import checkpoint_dir
+from courtlog.sources import event_table, feed, tables
+from courtlog.streaming import feed_stream
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,3 +178,202 @@ def event_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return feed.duplicate_deliveries(tables.read_event_lines(spark, folder))
+
+
+# --- season tables ------------------------------------------------------------------
+
+def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return season.team_standings(_events(spark, folder))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return season.head_to_head(_events(spark, folder))
+
+
+def home_court_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    return season.home_court_advantage(_events(spark, folder))
+
+
+def margin_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return season.margin_distribution(_events(spark, folder))
+
+
+def line_score_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return season.line_score_pivot(_events(spark, folder))
+
+
+def team_quarter_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return season.team_quarter_averages(_log(spark, folder))
+
+
+# --- game flow ------------------------------------------------------------------------
+
+def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return flow.lead_changes(_log(spark, folder))
+
+
+def largest_lead(spark: SparkSession, folder: str) -> DataFrame:
+    return flow.largest_lead(_log(spark, folder))
+
+
+def scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return flow.scoring_runs(_log(spark, folder))
+
+
+def comeback_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return flow.comeback_wins(_log(spark, folder))
+
+
+def possession_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    return flow.possession_segmentation(_events(spark, folder))
+
+
+# --- ratings, sketches and models ----------------------------------------------------
+
+def massey_team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.massey_team_ratings(spark, _events(spark, folder))
+
+
+def team_strength_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.team_strength_pagerank(spark, _events(spark, folder))
+
+
+def final_margin_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.final_margin_regression(_events(spark, folder))
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_players(_events(spark, folder))
+
+
+def approx_team_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_team_points_quantiles(_events(spark, folder))
+
+
+def approx_top_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_scorers(_events(spark, folder))
+
+
+def approx_period_average_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_period_average_sample(_events(spark, folder))
+
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.win_probability_model(_events(spark, folder))
+
+
+def player_scoring_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.player_scoring_clusters(_events(spark, folder))
+
+
+# --- staged subtotals and text reports ---------------------------------------------
+
+def team_quarter_subtotals_export(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.team_quarter_subtotals(_log(spark, folder))
+
+
+def player_subtotals_export(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.player_subtotals(_log(spark, folder))
+
+
+def read_staged_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.read_staged_subtotals(tables.read_subtotal_lines(spark, folder))
+
+
+def best_period_from_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.best_period_from_subtotals(tables.read_subtotal_lines(spark, folder))
+
+
+def top_scorer_from_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.top_scorer_from_subtotals(tables.read_subtotal_lines(spark, folder))
+
+
+def incomplete_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.incomplete_runs(tables.read_subtotal_lines(spark, folder))
+
+
+def result_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    return staged.result_text_report(_log(spark, folder))
+
+
+# --- the event table -------------------------------------------------------------------
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/courtlog-{name}-{uuid.uuid4().hex}"
+
+
+def create_event_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare the event table (replacing an earlier declaration) and list its columns.
+
+    The declared schema is checked against the stored event table's, so a
+    drift between the two fails loudly.
+    """
+    columns = event_table.create_event_table(
+        spark, "courtlog", _scratch(spark, "event-table"), replace=True
+    )
+    stored = tables.read_game_events(spark, folder).schema
+    declared = spark.table("courtlog.game_events").schema
+    if [(f.name, f.dataType) for f in stored] != [(f.name, f.dataType) for f in declared]:
+        raise ValueError("declared event table schema differs from the stored table")
+    return columns
+
+
+def load_events_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every feed file's events to a freshly declared event table; per-file counts."""
+    event_table.create_event_table(spark, "courtlog", _scratch(spark, "event-table"), table="loaded_events", replace=True)
+    return event_table.load_events_append(
+        spark,
+        tables.read_event_lines(spark, folder),
+        "courtlog.loaded_events",
+        rejects_path=_scratch(spark, "rejects"),
+        staging_path=_scratch(spark, "load-staging"),
+    )
+
+
+def merge_feed_into_events(spark: SparkSession, folder: str) -> DataFrame:
+    return event_table.merge_feed_into_events(
+        tables.read_game_events(spark, folder), _log(spark, folder)
+    )
+
+
+# --- live feed streams -----------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.read_feed_stream(spark, tables.table_path(folder, "event_lines"))
+
+
+def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = _scratch(spark, name)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def live_scoreboard_stream(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _run_dirs(spark, "scoreboard")
+    return feed_stream.live_scoreboard(spark, _stream(spark, folder), sink, ckpt)
+
+
+def player_points_stream(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _run_dirs(spark, "player-points")
+    return feed_stream.player_points(spark, _stream(spark, folder), sink, ckpt)
+
+
+def standings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _run_dirs(spark, "standings")
+    return feed_stream.standings(spark, _stream(spark, folder), sink, ckpt)
+
+
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
+    sink, ckpt = _run_dirs(spark, "feed-archive")
+    return feed_stream.archive_lines(spark, _stream(spark, folder), sink, ckpt)
+
+
+def feed_volume_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.volume_windows(_archive(spark, folder))
+
+
+def feed_sessions_per_game(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.feed_sessions(_archive(spark, folder))
+
+
+def late_event_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.late_alerts(_archive(spark, folder))

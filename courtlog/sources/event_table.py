@@ -21,7 +21,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from courtlog.functions import valid_event
 from courtlog.sources import feed
@@ -85,6 +84,7 @@ def load_events_append(
     lines: DataFrame,
     table: str,
     rejects_path: str,
+    staging_path: str,
     source_files: list[str] | None = None,
 ) -> DataFrame:
     """Append the events of some feed files to ``table``; write rejects; report per file.
@@ -92,23 +92,23 @@ def load_events_append(
     Every accepted event line is appended with its own values -- no version
     choice -- so loading the same files twice appends them twice, as a text
     load would. Rejected lines are appended to ``rejects_path`` (Parquet)
-    with source_file, line_no, line and reason. The parsed lines are
-    persisted for the three writes and released afterwards; a lost executor
-    only recomputes its own partitions.
+    with source_file, line_no, line and reason.
+
+    The lines are parsed once into ``staging_path`` (a new folder in shared
+    storage); the append, the rejects and the returned per-file counts all
+    read that staged table, so a lost executor never forces a re-parse of
+    the whole feed.
     """
-    parsed = parsed_load(lines, source_files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.where(F.col("kind") == "event").select(*EVENT_NAMES).write.insertInto(table)
-        (
-            parsed.where(F.col("kind").isin(*feed.REJECT_KINDS))
-            .select("source_file", "line_no", "line", F.col("kind").alias("reason"))
-            .write.mode("append")
-            .parquet(rejects_path)
-        )
-        counts = appended_counts(parsed).collect()
-    finally:
-        parsed.unpersist()
-    return spark.createDataFrame(counts, "source_file string, rows_appended bigint, rows_rejected bigint")
+    parsed_load(lines, source_files).write.mode("errorifexists").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    staged.where(F.col("kind") == "event").select(*EVENT_NAMES).write.insertInto(table)
+    (
+        staged.where(F.col("kind").isin(*feed.REJECT_KINDS))
+        .select("source_file", "line_no", "line", F.col("kind").alias("reason"))
+        .write.mode("append")
+        .parquet(rejects_path)
+    )
+    return appended_counts(staged)
 
 
 def merge_feed_into_events(game_events: DataFrame, log: DataFrame) -> DataFrame:

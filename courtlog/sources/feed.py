@@ -197,3 +197,71 @@ def duplicate_deliveries(lines: DataFrame) -> DataFrame:
         "distinct_lines",
         (F.col("_rows") - F.col("distinct_lines")).alias("extra_rows"),
     )
+
+
+# --- SQL statements of the same results, for DuckDB over a view ``event_lines`` ---
+
+def _sql_int(x: str) -> str:
+    return rf"CASE WHEN regexp_full_match({x}, '-?[0-9]+(\.0)?') THEN TRY_CAST(regexp_replace({x}, '\.0$', '') AS INTEGER) END"
+
+
+_SQL_FIELDS = ",\n    ".join(
+    (_sql_int(f"f[{i + 1}]") if typ == "int" else f"f[{i + 1}]") + f" AS {name}"
+    for i, (name, typ) in enumerate(EVENT_COLUMNS)
+)
+
+# CTEs ``feed_parsed`` (every line with its kind and typed fields) and
+# ``feed_log`` (the latest version of each event); later statements append
+# their own CTEs and a final SELECT.
+FEED_LOG_CTE = rf"""WITH feed_text AS (
+  SELECT source_file, line_no, received_at, line, regexp_replace(line, '\r$', '') AS txt
+  FROM event_lines
+),
+feed_fields AS (
+  SELECT source_file, line_no, received_at, line, trim(txt) = '' AS is_blank,
+    list_transform(
+      regexp_extract_all(txt || ',', '("[^"]*(?:""[^"]*)*"|[^,]*),', 1),
+      lambda x: nullif(CASE WHEN length(trim(x)) >= 2 AND starts_with(trim(x), '"') AND ends_with(trim(x), '"')
+                            THEN trim(replace(substr(trim(x), 2, length(trim(x)) - 2), '""', '"'))
+                            ELSE trim(x) END, '')) AS f
+  FROM feed_text
+),
+feed_parsed AS (
+  SELECT source_file, line_no, received_at, line,
+    CASE WHEN is_blank THEN 'blank'
+         WHEN coalesce(lower(f[1]) = 'eventid', false) THEN 'header'
+         WHEN len(f) <> 27 THEN 'field_count'
+         WHEN ({_sql_int("f[1]")}) IS NULL OR ({_sql_int("f[2]")}) IS NULL OR f[3] IS NULL THEN 'bad_key'
+         ELSE 'event' END AS kind,
+    {_SQL_FIELDS}
+  FROM feed_fields
+),
+feed_log AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {", ".join(EVENT_NAMES)}, source_file, line_no, received_at,
+      row_number() OVER (PARTITION BY game_id, eventnum ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM feed_parsed WHERE kind = 'event')
+  WHERE rn = 1
+)"""
+
+INGEST_EVENT_LINES_SQL = FEED_LOG_CTE + "\nSELECT * FROM feed_log"
+
+REJECTS_BY_FILE_SQL = FEED_LOG_CTE + """,
+unique_parsed AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS k FROM feed_parsed) WHERE k = 1
+)
+SELECT source_file, kind, count(*) AS lines FROM unique_parsed GROUP BY source_file, kind"""
+
+EVENT_VERSIONS_SQL = FEED_LOG_CTE + f""",
+unique_events AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS k FROM feed_parsed WHERE kind = 'event') WHERE k = 1
+)
+SELECT game_id, eventnum, count(*) AS versions, min(received_at) AS first_received, max(received_at) AS last_received,
+  count(DISTINCT ({", ".join(EVENT_NAMES)})) > 1 AS changed
+FROM unique_events GROUP BY game_id, eventnum HAVING count(DISTINCT source_file) >= 2"""
+
+DUPLICATE_DELIVERIES_SQL = """WITH per_line AS (
+  SELECT source_file, line_no, count(*) AS n FROM event_lines GROUP BY source_file, line_no
+)
+SELECT source_file, max(n) AS copies, count(*) AS distinct_lines, sum(n) - count(*) AS extra_rows
+FROM per_line GROUP BY source_file HAVING max(n) > 1"""
