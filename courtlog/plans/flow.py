@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from courtlog.functions import present, score_parts
 from courtlog.plans import games
+from courtlog.sources.feed import FEED_LOG_CTE
 
 SCORE_ORDER = ("period", "eventnum", "eventid")
 
@@ -228,3 +229,65 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
     ).select(
         "game_id", "period", "possession", "team", "side", "start_eventnum", "end_eventnum", "plays", "points"
     )
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+_SCORED_ROWS = f"""SELECT game_id, period, eventnum, eventid, score,
+    {games.sql_score_part('score', 1)} AS v, {games.sql_score_part('score', 2)} AS h
+  FROM feed_log"""
+
+_ORDERED = f"""SELECT * FROM ({_SCORED_ROWS}) WHERE v IS NOT NULL AND h IS NOT NULL"""
+
+LEAD_CHANGES_SQL = FEED_LOG_CTE + f""",
+r AS (SELECT *, CASE WHEN v > h THEN 'visitor' WHEN h > v THEN 'home' END AS leader FROM ({_ORDERED})),
+m AS (
+  SELECT game_id,
+    coalesce(leader IS NOT NULL AND last_value(leader IGNORE NULLS) OVER (PARTITION BY game_id ORDER BY period, eventnum, eventid, score
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) <> leader, false) AS change,
+    coalesce(v = h AND lag(v - h) OVER (PARTITION BY game_id ORDER BY period, eventnum, eventid, score) <> 0, false) AS tie
+  FROM r
+)
+SELECT game_id, sum(change::BIGINT)::BIGINT AS lead_changes, sum(tie::BIGINT)::BIGINT AS ties FROM m GROUP BY game_id"""
+
+LARGEST_LEAD_SQL = FEED_LOG_CTE + f""",
+s AS (
+  SELECT game_id, period, eventnum, eventid, 'visitor' AS side, v - h AS lead FROM ({_ORDERED})
+  UNION ALL SELECT game_id, period, eventnum, eventid, 'home', h - v FROM ({_ORDERED})
+), best AS (
+  SELECT game_id, side, lead, period, eventnum, max(lead) OVER (PARTITION BY game_id, side) AS mx FROM s
+  QUALIFY row_number() OVER (PARTITION BY game_id, side ORDER BY lead DESC, period, eventnum, eventid) = 1
+)
+SELECT game_id, side, greatest(mx, 0) AS largest_lead,
+  CASE WHEN mx > 0 THEN period END AS period, CASE WHEN mx > 0 THEN eventnum END AS eventnum
+FROM best"""
+
+COMEBACK_WINS_SQL = FEED_LOG_CTE + f""",
+t AS (SELECT game_id, max(h - v) AS v_behind, max(v - h) AS h_behind FROM ({_ORDERED}) GROUP BY game_id),
+o AS (SELECT * FROM ({games.sql_game_outcomes("feed_log")}) WHERE winner IS NOT NULL),
+j AS (SELECT o.*, CASE WHEN margin > 0 THEN v_behind ELSE h_behind END AS behind FROM o JOIN t USING (game_id))
+SELECT game_id, winner, CASE WHEN margin > 0 THEN 'visitor' ELSE 'home' END AS winner_side,
+  behind::INTEGER AS max_deficit, abs(margin)::INTEGER AS final_margin
+FROM j WHERE behind >= 15"""
+
+SCORING_RUNS_SQL = FEED_LOG_CTE + f""",
+i AS (
+  SELECT game_id, period, eventnum, eventid, score,
+    v - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(v) OVER w END AS dv,
+    h - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(h) OVER w END AS dh
+  FROM ({_ORDERED}) WINDOW w AS (PARTITION BY game_id ORDER BY period, eventnum, eventid, score)
+), k AS (
+  SELECT *, CASE WHEN dv > 0 AND dh > 0 THEN 'both' WHEN dv > 0 THEN 'visitor' WHEN dh > 0 THEN 'home' END AS kind FROM i
+), n AS (
+  SELECT *, coalesce(lag(kind) OVER w <> kind, true)::INTEGER AS new_run FROM k WHERE kind IS NOT NULL
+  WINDOW w AS (PARTITION BY game_id ORDER BY period, eventnum, eventid, score)
+), r AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY game_id ORDER BY period, eventnum, eventid, score ROWS UNBOUNDED PRECEDING) AS run FROM n
+), runs AS (
+  SELECT game_id, run, kind AS side, sum(CASE WHEN kind = 'visitor' THEN dv ELSE dh END) AS pts
+  FROM r WHERE kind <> 'both' GROUP BY game_id, run, kind
+), g AS (
+  SELECT DISTINCT game_id, unnest(['visitor', 'home']) AS side FROM ({_ORDERED})
+)
+SELECT g.game_id, g.side, coalesce(max(pts), 0)::INTEGER AS longest_run, coalesce(sum((pts >= 10)::BIGINT), 0)::BIGINT AS runs_of_10
+FROM g LEFT JOIN runs USING (game_id, side) GROUP BY g.game_id, g.side"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from courtlog.operators import unpivot_sides
 from courtlog.plans import games
+from courtlog.plans.events import VALID_EVENTS_CTE
+from courtlog.sources.feed import FEED_LOG_CTE
 
 
 def _scored_games(final_scores: DataFrame) -> DataFrame:
@@ -170,3 +172,70 @@ def final_score_sides(events: DataFrame) -> DataFrame:
         [("visitor_team", "visitor_points"), ("home_team", "home_points")],
         ("team", "points"),
     ).where(F.col("team").isNotNull() & F.col("points").isNotNull())
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+_FINALS = games.sql_game_final_scores("ev")
+_SCORED = f"""SELECT * FROM ({_FINALS})
+  WHERE visitor_team IS NOT NULL AND home_team IS NOT NULL AND visitor_points IS NOT NULL AND home_points IS NOT NULL"""
+
+TEAM_STANDINGS_SQL = VALID_EVENTS_CTE + f""",
+sides AS (
+  SELECT visitor_team AS team, visitor_points AS own, home_points AS other FROM ({_SCORED})
+  UNION ALL SELECT home_team, home_points, visitor_points FROM ({_SCORED})
+), agg AS (
+  SELECT team, count(*) AS games, sum((own > other)::BIGINT)::BIGINT AS wins, sum((own < other)::BIGINT)::BIGINT AS losses,
+    sum(own)::BIGINT AS points_for, sum(other)::BIGINT AS points_against
+  FROM sides GROUP BY team
+)
+SELECT *, CASE WHEN wins + losses > 0 THEN wins / (wins + losses) END AS win_pct FROM agg"""
+
+HEAD_TO_HEAD_SQL = VALID_EVENTS_CTE + f""",
+p AS (
+  SELECT least(visitor_team, home_team) AS team_a, greatest(visitor_team, home_team) AS team_b,
+    CASE WHEN visitor_team < home_team THEN visitor_points ELSE home_points END AS a,
+    CASE WHEN visitor_team < home_team THEN home_points ELSE visitor_points END AS b
+  FROM ({_SCORED}) WHERE visitor_team <> home_team
+)
+SELECT team_a, team_b, count(*) AS games, sum((a > b)::BIGINT)::BIGINT AS wins_a, sum((a < b)::BIGINT)::BIGINT AS wins_b,
+  sum(a - b)::BIGINT AS point_diff
+FROM p GROUP BY team_a, team_b"""
+
+HOME_COURT_ADVANTAGE_SQL = VALID_EVENTS_CTE + f""",
+f AS (SELECT * FROM ({_FINALS}) WHERE visitor_points IS NOT NULL AND home_points IS NOT NULL),
+a AS (
+  SELECT count(*) AS games, coalesce(sum((home_points > visitor_points)::BIGINT), 0)::BIGINT AS home_wins,
+    coalesce(sum((home_points < visitor_points)::BIGINT), 0)::BIGINT AS visitor_wins,
+    coalesce(sum((home_points = visitor_points)::BIGINT), 0)::BIGINT AS level,
+    avg((home_points - visitor_points)::DOUBLE) AS avg_home_margin
+  FROM f
+)
+SELECT games, home_wins, visitor_wins, level,
+  CASE WHEN home_wins + visitor_wins > 0 THEN home_wins / (home_wins + visitor_wins) END AS home_win_share, avg_home_margin
+FROM a"""
+
+MARGIN_DISTRIBUTION_SQL = VALID_EVENTS_CTE + f""",
+f AS (SELECT * FROM ({_FINALS}) WHERE visitor_points IS NOT NULL AND home_points IS NOT NULL),
+ot AS (SELECT DISTINCT game_id FROM ev WHERE period > 4)
+SELECT abs(home_points - visitor_points) AS abs_margin, ot.game_id IS NOT NULL AS overtime, count(*) AS games
+FROM f LEFT JOIN ot USING (game_id) GROUP BY ALL"""
+
+
+def _sql_side(prefix: str, c: str) -> str:
+    quarters = ", ".join(f"max(CASE WHEN period = {q} THEN {c} END) AS {prefix}_q{q}" for q in (1, 2, 3, 4))
+    return (
+        f"{quarters}, "
+        f"CASE WHEN bool_or(period > 4 AND {c} IS NULL) THEN NULL ELSE coalesce(sum(CASE WHEN period > 4 THEN {c} END), 0) END::INTEGER AS {prefix}_ot, "
+        f"CASE WHEN bool_or({c} IS NULL) THEN NULL ELSE sum({c}) END::INTEGER AS {prefix}_total"
+    )
+
+
+LINE_SCORE_PIVOT_SQL = VALID_EVENTS_CTE + f"""
+SELECT game_id, {_sql_side("v", "visitor_points")}, {_sql_side("h", "home_points")},
+  sum((period > 4)::INTEGER)::INTEGER AS overtimes
+FROM ({games.sql_period_points("ev")}) GROUP BY game_id"""
+
+TEAM_QUARTER_AVERAGES_SQL = FEED_LOG_CTE + f"""
+SELECT team, period, count(points) AS games, sum(points)::BIGINT AS total, sum(points) / count(points) AS avg_points
+FROM ({games.sql_team_period_points("feed_log")}) GROUP BY team, period"""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courtlog.operators import argmax_label
 from courtlog.plans import analyses, games, players
+from courtlog.sources.feed import FEED_LOG_CTE
 
 SUCCESS = "_SUCCESS"
 STAGES = ("team_quarter", "player")
@@ -229,3 +230,63 @@ def run_top_scorer_job(spark: SparkSession, events: DataFrame, staging_dir: str,
     top = top_scorer_from_subtotals(staged).select("player_name", "total_points")
     write_lines(top_scorer_sentence(top), output_dir)
     return spark.read.text(output_dir)
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+READ_STAGED_SUBTOTALS_SQL = r"""WITH complete AS (SELECT DISTINCT run_id FROM subtotal_lines WHERE part_file = '_SUCCESS'),
+l AS (
+  SELECT run_id, stage, part_file, line_no, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS parts
+  FROM subtotal_lines WHERE run_id IN (SELECT run_id FROM complete) AND part_file <> '_SUCCESS'
+),
+q AS (SELECT run_id, stage, part_file, line_no, len(parts) AS n, trim(parts[1]) AS k, trim(parts[2]) AS val FROM l)
+SELECT run_id, stage, part_file, line_no,
+  CASE WHEN stage = 'team_quarter' THEN regexp_extract(k, '^(.*)_([1-4])$', 1) ELSE k END AS name,
+  CASE WHEN stage = 'team_quarter' THEN CAST(regexp_extract(k, '^(.*)_([1-4])$', 2) AS INTEGER) END AS quarter,
+  CAST(val AS BIGINT) AS points
+FROM q
+WHERE n = 2 AND k <> '' AND regexp_full_match(val, '-?[0-9]+') AND TRY_CAST(val AS BIGINT) IS NOT NULL
+  AND (stage = 'player' OR (stage = 'team_quarter' AND regexp_matches(k, '^(.*)_([1-4])$')))"""
+
+BEST_PERIOD_FROM_SUBTOTALS_SQL = f"""WITH r AS ({READ_STAGED_SUBTOTALS_SQL}),
+s AS (SELECT run_id, name AS team, quarter, sum(points)::BIGINT AS points FROM r WHERE stage = 'team_quarter' GROUP BY ALL)
+SELECT run_id, team, quarter, points FROM s
+QUALIFY row_number() OVER (PARTITION BY run_id, team ORDER BY points DESC, quarter) = 1"""
+
+TOP_SCORER_FROM_SUBTOTALS_SQL = f"""WITH r AS ({READ_STAGED_SUBTOTALS_SQL}),
+s AS (SELECT run_id, name AS player_name, sum(points)::BIGINT AS total_points FROM r WHERE stage = 'player' GROUP BY ALL)
+SELECT run_id, player_name, total_points FROM s WHERE total_points > 0
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY total_points DESC, player_name) = 1"""
+
+INCOMPLETE_RUNS_SQL = """SELECT run_id, max(stage) AS stage, count(DISTINCT part_file) AS part_files, count(*) AS lines,
+  max(written_at) AS last_written
+FROM subtotal_lines GROUP BY run_id HAVING NOT bool_or(part_file = '_SUCCESS')"""
+
+_TEAM_QUARTER = f"""SELECT team, period, sum(points)::BIGINT AS points
+  FROM ({games.sql_team_period_points("feed_log")}) WHERE points IS NOT NULL GROUP BY team, period"""
+
+TEAM_QUARTER_SUBTOTALS_EXPORT_SQL = FEED_LOG_CTE + f"""
+SELECT team, period, points, team || '_' || period || chr(9) || points AS line FROM ({_TEAM_QUARTER})"""
+
+_PLAYER_NAME_POINTS = f"""SELECT game_id, player_name, points FROM (
+    SELECT game_id, player1_name AS player_name, {players.SQL_STRICT_POINTS} AS points, eventid, eventnum
+    FROM feed_log WHERE {players.SQL_SCORING})
+  WHERE points IS NOT NULL AND player_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, player_name ORDER BY eventid DESC, eventnum DESC, points DESC) = 1"""
+
+PLAYER_SUBTOTALS_EXPORT_SQL = FEED_LOG_CTE + f"""
+SELECT game_id, player_name, points, player_name || chr(9) || points AS line FROM ({_PLAYER_NAME_POINTS})"""
+
+RESULT_TEXT_REPORT_SQL = FEED_LOG_CTE + f""",
+best AS (
+  SELECT team, period FROM ({_TEAM_QUARTER})
+  QUALIFY row_number() OVER (PARTITION BY team ORDER BY points DESC, period) = 1
+), top AS (
+  SELECT player_name, sum(points)::BIGINT AS total_points FROM ({_PLAYER_NAME_POINTS}) GROUP BY player_name
+  HAVING sum(points) > 0 ORDER BY total_points DESC, player_name LIMIT 1
+)
+SELECT 'best_period' AS report, team AS subject,
+  team || chr(9) || 'scored most of the points in the ' || period || ' quarter.' AS line FROM best
+UNION ALL
+SELECT 'top_scorer', player_name,
+  player_name || ' has scored highest in the full tournament and the score is ' || chr(9) || total_points FROM top"""

@@ -146,3 +146,32 @@ def replace_table_data(spark: SparkSession, df: DataFrame, table: str, versions_
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.catalog.refreshTable(table)
     return location
+
+
+# --- SQL statements of the same results, for DuckDB ---------------------------------
+
+CREATE_EVENT_TABLE_SQL = """SELECT (ordinal_position - 1)::INTEGER AS position, lower(column_name) AS column_name,
+  CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'game_events'"""
+
+LOAD_EVENTS_APPEND_SQL = feed.FEED_LOG_CTE + """,
+u AS (SELECT * FROM feed_parsed QUALIFY row_number() OVER (PARTITION BY source_file, line_no) = 1)
+SELECT source_file, sum((kind = 'event')::BIGINT)::BIGINT AS rows_appended,
+  sum((kind IN ('field_count', 'bad_key'))::BIGINT)::BIGINT AS rows_rejected
+FROM u GROUP BY source_file"""
+
+_ALL = ", ".join(EVENT_NAMES)
+_OTHERS = ", ".join(n for n in EVENT_NAMES if n not in ("game_id", "eventnum"))
+
+MERGE_FEED_INTO_EVENTS_SQL = feed.FEED_LOG_CTE + f""",
+target AS (
+  SELECT DISTINCT {_ALL} FROM game_events
+  WHERE eventid IS NOT NULL AND eventnum IS NOT NULL AND period IS NOT NULL AND game_id IS NOT NULL AND game_id <> ''
+), kept AS (
+  SELECT {_ALL} FROM target
+  QUALIFY row_number() OVER (PARTITION BY game_id, eventnum ORDER BY eventid DESC, ({_OTHERS}) DESC) = 1
+)
+SELECT {_ALL}, 'table' AS origin FROM kept
+WHERE (game_id, eventnum) NOT IN (SELECT (game_id, eventnum) FROM feed_log)
+UNION ALL
+SELECT {_ALL}, 'feed' AS origin FROM feed_log"""
