@@ -105,8 +105,8 @@ def player_season_totals(events: DataFrame) -> DataFrame:
     """Season scoring line per player id.
 
     games scored in, total and average points, best game, 40-point games,
-    and the player's most frequent name (smallest on ties). Namesakes on
-    different ids stay separate.
+    and the player's most frequent name (smallest on ties; rows without a
+    name do not vote). Namesakes on different ids stay separate.
     """
     per_game = player_game_points(events)
     totals = per_game.groupBy("player_id").agg(
@@ -116,12 +116,13 @@ def player_season_totals(events: DataFrame) -> DataFrame:
         F.sum((F.col("points") >= 40).cast("long")).alias("forty_point_games"),
     )
     names = (
-        per_game.groupBy("player_id", "player_name")
+        per_game.where(F.col("player_name").isNotNull())
+        .groupBy("player_id", "player_name")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("player_id")
         .agg(F.min_by("player_name", F.struct(-F.col("_n"), F.col("player_name"))).alias("player_name"))
     )
-    return totals.join(names, "player_id").select(
+    return totals.join(names, "player_id", "left").select(
         "player_id",
         "player_name",
         "games",
@@ -225,12 +226,13 @@ DISTINCT_PARTICIPANTS_SQL = FEED_LOG_CTE + "\n" + sql_distinct_participants("fee
 PLAYER_SEASON_TOTALS_SQL = VALID_EVENTS_CTE + f""",
 pg AS ({sql_player_game_points("ev")}),
 names AS (
-  SELECT player_id, player_name FROM (SELECT player_id, player_name, count(*) AS n FROM pg GROUP BY ALL)
-  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY n DESC, player_name NULLS LAST) = 1
+  SELECT player_id, player_name FROM (SELECT player_id, player_name, count(*) AS n FROM pg
+    WHERE player_name IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY n DESC, player_name) = 1
 )
 SELECT player_id, names.player_name, count(*) AS games, sum(points)::BIGINT AS total_points,
   sum(points) / count(*) AS avg_points, max(points) AS best_game, sum((points >= 40)::BIGINT)::BIGINT AS forty_point_games
-FROM pg JOIN names USING (player_id) GROUP BY player_id, names.player_name"""
+FROM pg LEFT JOIN names USING (player_id) GROUP BY player_id, names.player_name"""
 
 ASSIST_PAIRS_SQL = VALID_EVENTS_CTE + f""",
 d AS (SELECT DISTINCT * FROM ev),

@@ -161,7 +161,8 @@ SELECT source_file, sum((kind = 'event')::BIGINT)::BIGINT AS rows_appended,
 FROM u GROUP BY source_file"""
 
 _ALL = ", ".join(EVENT_NAMES)
-_OTHERS = ", ".join(n for n in EVENT_NAMES if n not in ("game_id", "eventnum"))
+# Spark orders structs field by field with NULL lowest; the same order, descending.
+_OTHERS_DESC = ", ".join(f"{n} DESC NULLS LAST" for n in EVENT_NAMES if n not in ("game_id", "eventnum"))
 
 MERGE_FEED_INTO_EVENTS_SQL = feed.FEED_LOG_CTE + f""",
 target AS (
@@ -169,7 +170,7 @@ target AS (
   WHERE eventid IS NOT NULL AND eventnum IS NOT NULL AND period IS NOT NULL AND game_id IS NOT NULL AND game_id <> ''
 ), kept AS (
   SELECT {_ALL} FROM target
-  QUALIFY row_number() OVER (PARTITION BY game_id, eventnum ORDER BY eventid DESC, ({_OTHERS}) DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY game_id, eventnum ORDER BY {_OTHERS_DESC}) = 1
 )
 SELECT {_ALL}, 'table' AS origin FROM kept
 WHERE (game_id, eventnum) NOT IN (SELECT (game_id, eventnum) FROM feed_log)
