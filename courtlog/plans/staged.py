@@ -69,12 +69,20 @@ def read_lines_folder(spark: SparkSession, path: str, stage: str, run_id: str =
         F.current_timestamp().alias("written_at"),
         F.col("value").alias("line"),
     )
+    if not _has_success_marker(spark, path):
+        return raw
     marker = spark.createDataFrame(
         [(run_id, stage, SUCCESS, 0, "")], "run_id string, stage string, part_file string, line_no bigint, line string"
     ).select("run_id", "stage", "part_file", "line_no", F.current_timestamp().alias("written_at"), "line")
     return raw.unionByName(marker)
 
 
+def _has_success_marker(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SUCCESS}")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 # --- reading saved subtotals ----------------------------------------------------
 
 def complete_run_lines(subtotal_lines: DataFrame) -> DataFrame:
