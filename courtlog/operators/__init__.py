@@ -5,6 +5,7 @@ from courtlog.operators.ordered import (
     distinct_across_columns,
     earliest_per_key,
     latest_per_key,
+    latest_rows,
     running_to_increment,
     top_k_with_ties,
     unpivot_sides,
@@ -15,6 +16,7 @@ __all__ = [
     "distinct_across_columns",
     "earliest_per_key",
     "latest_per_key",
+    "latest_rows",
     "running_to_increment",
     "top_k_with_ties",
     "unpivot_sides",

@@ -8,8 +8,8 @@ deliver new versions of events already seen.
 
 Everything here is built from Spark column expressions: the line is split by a
 quote-aware regular expression inside the JVM, and the latest version of each
-event is chosen by a two-phase ``max_by`` aggregate keyed by
-(game_id, eventnum). No row goes through Python.
+event is chosen by ``row_number`` over (game_id, eventnum), which Spark
+limits per partition before the shuffle. No row goes through Python.
 
 Line kinds:
 
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlog.operators import latest_per_key
+from courtlog.operators import latest_rows
 from courtlog.sources.schema import EVENT_COLUMNS, EVENT_FIELD_COUNT, EVENT_NAMES
 
 # One field followed by its comma: a double-quoted field (inner quotes doubled)
@@ -48,53 +48,64 @@ def _clean_field(raw: Column) -> Column:
     return F.when(value != "", value)
 
 
+_DIGITS = tuple("0123456789")
+
+
 def _int_field(text: Column) -> Column:
-    """Integer value of a cleaned field; NULL if it is not an integer."""
-    return F.when(
-        text.rlike(INT_FIELD_PATTERN),
-        F.regexp_replace(text, r"\.0$", "").try_cast("int"),
-    )
+    """Integer value of a cleaned field, which may end in ".0"; NULL if not an integer.
+
+    Accepts exactly an optional minus and digits (the rule of
+    ``INT_FIELD_PATTERN``): ``try_cast`` does the parsing, and checking the
+    first and last characters rejects the leading '+' and surrounding
+    whitespace that a cast would otherwise let through. No regular
+    expression runs per field.
+    """
+    body = F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
+    first = body.substr(1, 1)
+    last = F.substring(body, -1, 1)
+    shape_ok = (first.isin(*_DIGITS) | (first == "-")) & last.isin(*_DIGITS)
+    return F.when(shape_ok, body.try_cast("int"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every feed line and parse the event lines.
 
     Input columns: source_file, line_no, received_at, line. Output: those
-    four plus ``kind`` and the 27 typed event columns (NULL unless the line is
-    an event). Repeated deliveries are kept; callers decide how to count them.
-
-    The line is split once. The typed row is produced by a generator so that
-    filters on ``kind`` placed by callers stay above it instead of being
-    pushed below with a second copy of the parsing expressions.
+    four plus ``kind`` and the 27 typed event columns (meaningful when the
+    line is an event). Repeated deliveries are kept; callers decide how to count them.
+
+    The line is split once and its fields are cleaned by one ``transform``
+    over the field array, which keeps the generated code per row small.
+    ``kind`` is produced by a generator so that filters on it placed by
+    callers stay above the split instead of being pushed below it with a
+    second copy of the parsing expressions.
     """
     meta = ["source_file", "line_no", "received_at", "line"]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1)
     split = lines.select(
         *meta,
         (F.trim(text) == "").alias("_blank"),
-        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1).alias("_raw"),
-    )
-    cleaned = split.select(
-        *meta,
-        "_blank",
-        F.size("_raw").alias("_width"),
-        *[_clean_field(F.get(F.col("_raw"), i)).alias(f"_c{i}") for i in range(EVENT_FIELD_COUNT)],
+        F.transform(fields, _clean_field).alias("_f"),
     )
+    field = {name: F.get(F.col("_f"), i) for i, (name, _) in enumerate(EVENT_COLUMNS)}
     typed = {
-        name: (_int_field(F.col(f"_c{i}")) if typ == "int" else F.col(f"_c{i}"))
-        for i, (name, typ) in enumerate(EVENT_COLUMNS)
+        name: (_int_field(field[name]) if typ == "int" else field[name])
+        for name, typ in EVENT_COLUMNS
     }
-    is_header = F.coalesce(F.lower(F.col("_c0")) == "eventid", F.lit(False))
+    is_header = F.coalesce(F.lower(field["eventid"]) == "eventid", F.lit(False))
     key_ok = typed["eventid"].isNotNull() & typed["eventnum"].isNotNull() & typed["game_id"].isNotNull()
     kind = (
         F.when(F.col("_blank"), "blank")
         .when(is_header, "header")
-        .when(F.col("_width") != EVENT_FIELD_COUNT, "field_count")
+        .when(F.size("_f") != EVENT_FIELD_COUNT, "field_count")
         .when(~key_ok, "bad_key")
         .otherwise("event")
     )
-    row = F.struct(kind.alias("kind"), *[typed[name].alias(name) for name in EVENT_NAMES])
-    return cleaned.select(*meta, F.inline(F.array(row)))
+    # Only ``kind`` comes out of the generator: a caller's filter on it runs
+    # right above, and the fields are typed only for the rows it keeps.
+    classified = split.select("*", F.explode(F.array(kind)).alias("kind"))
+    return classified.select(*meta, "kind", *[typed[name].alias(name) for name in EVENT_NAMES])
 
 
 def accepted_events(lines: DataFrame) -> DataFrame:
@@ -112,17 +123,7 @@ def current_log(lines: DataFrame) -> DataFrame:
     de-duplication pass.
     """
     events = accepted_events(lines)
-    values = [n for n in EVENT_NAMES if n not in ("game_id", "eventnum")] + [
-        "source_file",
-        "line_no",
-        "received_at",
-    ]
-    log = latest_per_key(
-        events,
-        ["game_id", "eventnum"],
-        ["received_at", "source_file", "line_no"],
-        values,
-    )
+    log = latest_rows(events, ["game_id", "eventnum"], ["received_at", "source_file", "line_no"])
     return log.select(*EVENT_NAMES, "source_file", "line_no", "received_at")
 
 
