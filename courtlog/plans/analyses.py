@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlog.functions import round_ratio
+from courtlog.functions import loose_points, round_ratio, scoring_event
 from courtlog.operators import argmax_label, top_k_with_ties, unpivot_sides
 from courtlog.plans import games, players
 from courtlog.plans.events import VALID_EVENTS_CTE
@@ -98,18 +98,34 @@ def top_scorer(events: DataFrame) -> DataFrame:
 def high_scorer_share(events: DataFrame, threshold: int = 40, count_placeholder: bool = False) -> DataFrame:
     """Distinct players with ``threshold`` points in some game, as a share of all players.
 
-    Exactly one row. Both populations are de-duplicated in one shuffle by
-    tagging them and taking distinct (tag, id) pairs; a global aggregate then
-    counts each tag.
+    Exactly one row. The log is read once: every event contributes its
+    player ids to the population, and its scorer's loose running total to
+    the (game, player) latest total; one aggregate keyed by (tag, player,
+    game) does both, and a global aggregate counts each tag.
     """
-    population = players.distinct_participants(events, count_placeholder).select(
-        F.lit("all").alias("tag"), "player_id"
+    slots = F.array(*[F.col(c) for c in players.PLAYER_SLOTS])
+    keep_zero = F.lit(count_placeholder) & F.exists(slots, lambda x: x != 0)
+    population = F.transform(
+        F.filter(slots, lambda x: x.isNotNull() & ((x != 0) | keep_zero)),
+        lambda x: F.struct(
+            F.lit("all").alias("tag"), x.alias("player_id"), F.lit(None).cast("string").alias("game_id"),
+            F.lit(None).cast("int").alias("points"), F.lit(None).cast("struct<eventid:int,eventnum:int>").alias("at"),
+        ),
     )
-    qualifiers = players.high_scorer_games(events, threshold).select(
-        F.lit("top").alias("tag"), "player_id"
-    )
-    tagged = population.unionByName(qualifiers).distinct()
-    counts = tagged.agg(
+    points = loose_points()
+    scorer = F.when(
+        scoring_event() & F.col("player1_id").isNotNull() & (F.col("player1_id") != 0) & points.isNotNull(),
+        F.array(
+            F.struct(
+                F.lit("top").alias("tag"), F.col("player1_id").alias("player_id"), F.col("game_id"),
+                points.alias("points"), F.struct("eventid", "eventnum").alias("at"),
+            )
+        ),
+    ).otherwise(F.array())
+    tagged = events.select(F.inline(F.concat(population, scorer)))
+    latest = tagged.groupBy("tag", "player_id", "game_id").agg(F.max_by("points", "at").alias("points"))
+    members = latest.where((F.col("tag") == "all") | (F.col("points") >= threshold)).select("tag", "player_id").distinct()
+    counts = members.agg(
         F.coalesce(F.sum((F.col("tag") == "all").cast("long")), F.lit(0)).alias("total_players"),
         F.coalesce(F.sum((F.col("tag") == "top").cast("long")), F.lit(0)).alias("qualifying_players"),
     )

@@ -111,21 +111,57 @@ def period_end_deltas(events: DataFrame, max_period: int = 4) -> DataFrame:
     ).select("game_id", "period", "visitor_points", "home_points")
 
 
-def team_period_points(events: DataFrame) -> DataFrame:
+def team_period_points(events: DataFrame, max_period: int = 4) -> DataFrame:
     """One row per (game, quarter, team) with that team's quarter points.
 
-    Quarter points come from ``period_end_deltas``; teams from ``game_teams``.
-    Rows whose team is unknown are left out; NULL points are kept.
+    Quarter points are those of ``period_end_deltas``; teams those of
+    ``game_teams``. Rows whose team is unknown are left out; NULL points are
+    kept. Both come from one aggregate per game -- the teams and the last
+    0:00 score of each quarter -- so the event log is read once; the
+    quarters are then differenced within the row.
     """
-    deltas = period_end_deltas(events)
-    teams = game_teams(events)
-    joined = deltas.join(teams, "game_id")
-    return unpivot_sides(
-        joined,
-        ["game_id", "period"],
-        [("visitor_team", "visitor_points"), ("home_team", "home_points")],
-        ("team", "points"),
-    ).where(F.col("team").isNotNull())
+    home_pts = has_pts("homedescription")
+    visitor_pts = has_pts("visitordescription")
+    v, h = score_parts("score")
+    is_end = (
+        (F.col("pctimestring") == "0:00")
+        & F.col("period").between(1, max_period)
+        & F.col("score").isNotNull()
+    )
+    order = F.struct("eventid", "eventnum", "score")
+    ends = [
+        F.max_by(F.struct(v.alias("v"), h.alias("h")), F.when(is_end & (F.col("period") == q), order)).alias(f"_e{q}")
+        for q in range(1, max_period + 1)
+    ]
+    per_game = (
+        events.where(home_pts | visitor_pts | is_end)
+        .groupBy("game_id")
+        .agg(
+            F.max((home_pts | visitor_pts).cast("int")).alias("_scored"),
+            F.max(F.when(home_pts, F.col(TEAM))).alias("home_team"),
+            F.max(F.when(visitor_pts, F.col(TEAM))).alias("visitor_team"),
+            *ends,
+        )
+        .where(F.col("_scored") == 1)
+    )
+    rows = []
+    zero = F.struct(F.lit(0).alias("v"), F.lit(0).alias("h"))
+    for q in range(1, max_period + 1):
+        end = F.col(f"_e{q}")
+        prev = F.coalesce(*[F.col(f"_e{p}") for p in range(q - 1, 0, -1)], zero) if q > 1 else zero
+        for team, side in (("visitor_team", "v"), ("home_team", "h")):
+            rows.append(
+                F.when(
+                    end.isNotNull(),
+                    F.struct(
+                        F.lit(q).alias("period"),
+                        F.col(team).alias("team"),
+                        (end[side] - prev[side]).alias("points"),
+                    ),
+                )
+            )
+    exploded = per_game.select("game_id", F.explode(F.array(*rows)).alias("_r")).where(F.col("_r").isNotNull())
+    return exploded.select("game_id", "_r.period", "_r.team", "_r.points").where(F.col("team").isNotNull())
 
 
 def first_opposing_pair(events: DataFrame) -> DataFrame:
@@ -176,17 +212,32 @@ def game_outcomes(events: DataFrame) -> DataFrame:
     """Each decided game's teams, final margin, loser and winner.
 
     Negative margin: the visitor lost; positive: the home team lost; zero
-    leaves both NULL.
+    leaves both NULL. The first scoring play of each side and the last
+    whole-number margin come from one aggregate per game, so the log is
+    read once.
     """
-    joined = game_matchups(events).join(last_margin_per_game(events), "game_id")
+    visitor_pts = has_pts("visitordescription")
+    home_pts = has_pts("homedescription")
+    margin = signed_int("scoremargin")
+    first = F.struct("eventid", "eventnum")
+    picked = (
+        events.where(visitor_pts | home_pts | margin.isNotNull())
+        .groupBy("game_id")
+        .agg(
+            F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(visitor_pts, first)).alias("_v"),
+            F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(home_pts, first)).alias("_h"),
+            F.max_by(margin, F.when(margin.isNotNull(), F.struct("eventid", "eventnum", margin))).alias("margin"),
+        )
+        .where(F.col("_v").isNotNull() & F.col("_h").isNotNull() & F.col("margin").isNotNull())
+    )
     m = F.col("margin")
-    return joined.select(
+    return picked.select(
         "game_id",
-        "visitor_team",
-        "home_team",
+        F.col("_v.t").alias("visitor_team"),
+        F.col("_h.t").alias("home_team"),
         "margin",
-        F.when(m < 0, F.col("visitor_team")).when(m > 0, F.col("home_team")).alias("loser"),
-        F.when(m < 0, F.col("home_team")).when(m > 0, F.col("visitor_team")).alias("winner"),
+        F.when(m < 0, F.col("_v.t")).when(m > 0, F.col("_h.t")).alias("loser"),
+        F.when(m < 0, F.col("_h.t")).when(m > 0, F.col("_v.t")).alias("winner"),
     )
 
 

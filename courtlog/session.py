@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -61,12 +60,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
-
-
-def fresh_output_dir(base: str, name: str) -> str:
-    """A path under ``base`` that does not exist yet (the caller creates it)."""
-    for i in range(1_000_000):
-        candidate = os.path.join(base, f"{name}-{os.getpid()}-{i:06d}")
-        if not os.path.exists(candidate):
-            return candidate
-    raise RuntimeError(f"no free output name under {base}")
