@@ -298,3 +298,18 @@ SELECT 'best_period' AS report, team AS subject,
 UNION ALL
 SELECT 'top_scorer', player_name,
   player_name || ' has scored highest in the full tournament and the score is ' || chr(9) || total_points FROM top"""
+
+SKIPPED_LINES_PER_RUN_SQL = r"""WITH complete AS (SELECT DISTINCT run_id FROM subtotal_lines WHERE part_file = '_SUCCESS'),
+l AS (
+  SELECT run_id, stage, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS parts
+  FROM subtotal_lines WHERE run_id IN (SELECT run_id FROM complete) AND part_file <> '_SUCCESS'
+),
+q AS (SELECT run_id, stage, len(parts) AS n, trim(parts[1]) AS k, trim(parts[2]) AS val FROM l),
+v AS (
+  SELECT run_id, stage,
+    coalesce(n = 2 AND k <> '' AND regexp_full_match(val, '-?[0-9]+') AND TRY_CAST(val AS BIGINT) IS NOT NULL
+      AND (stage = 'player' OR (stage = 'team_quarter' AND regexp_matches(k, '^(.*)_([1-4])$'))), false) AS ok
+  FROM q
+)
+SELECT run_id, stage, count(*) AS lines, sum(ok::BIGINT)::BIGINT AS valid_lines, sum((NOT ok)::BIGINT)::BIGINT AS skipped_lines
+FROM v GROUP BY run_id, stage"""

@@ -377,3 +377,15 @@ def feed_sessions_per_game(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_event_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_stream.late_alerts(_archive(spark, folder))
+
+
+# --- data-quality companions ---------------------------------------------------------
+
+def skipped_lines_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Per complete saved run: lines read, valid and skipped by the subtotal reader."""
+    return staged.skipped_lines_per_run(tables.read_subtotal_lines(spark, folder))
+
+
+def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected feed line (once per file and line number) with its reason."""
+    return feed.rejected_lines(tables.read_event_lines(spark, folder))

@@ -56,7 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="courtlog-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtlog-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()

@@ -266,3 +266,8 @@ DUPLICATE_DELIVERIES_SQL = """WITH per_line AS (
 )
 SELECT source_file, max(n) AS copies, count(*) AS distinct_lines, sum(n) - count(*) AS extra_rows
 FROM per_line GROUP BY source_file HAVING max(n) > 1"""
+
+REJECTED_FEED_LINES_SQL = FEED_LOG_CTE + """
+SELECT source_file, line_no, line, kind AS reason FROM (
+  SELECT * FROM feed_parsed QUALIFY row_number() OVER (PARTITION BY source_file, line_no) = 1)
+WHERE kind IN ('field_count', 'bad_key')"""
