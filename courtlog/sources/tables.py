@@ -28,8 +28,18 @@ def read_game_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed lines: source_file, line_no, received_at, line."""
-    return read_table(spark, folder, "event_lines")
+    """Raw feed lines: source_file, line_no, received_at, line.
+
+    Parsing a line costs far more than reading it, so when the scan yields
+    fewer partitions than the cluster has cores (a few large files), the
+    lines are first spread evenly over that many partitions. A large input
+    already scans into more partitions than cores and is left as it is.
+    """
+    lines = read_table(spark, folder, "event_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def read_subtotal_lines(spark: SparkSession, folder: str) -> DataFrame:
