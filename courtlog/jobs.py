@@ -9,6 +9,9 @@ output; Spark's committer marks a finished folder with ``_SUCCESS``.
     python -m courtlog.jobs best-period --tables DIR --out DIR
     python -m courtlog.jobs top-scorer  --tables DIR --out DIR
     python -m courtlog.jobs merge       --tables DIR --out DIR
+    python -m courtlog.jobs restart-best-period --tables DIR --out DIR
+    python -m courtlog.jobs restart-top-scorer  --tables DIR --out DIR
+    python -m courtlog.jobs text-report --tables DIR --out DIR
     python -m courtlog.jobs report NAME --tables DIR [--out DIR]
 """
 
@@ -18,6 +21,7 @@ import argparse
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlog import reports
 from courtlog.plans import events, staged
@@ -74,7 +78,46 @@ def merge(spark: SparkSession, folder: str, out: str, database: str = "courtlog"
     return event_table.replace_table_data(spark, merged, name, os.path.join(out, "versions"))
 
 
-JOBS = {"ingest": ingest, "clean": clean, "best-period": best_period, "top-scorer": top_scorer, "merge": merge}
+def restart_best_period(spark: SparkSession, folder: str, out: str) -> None:
+    """Second stage of the best-quarter job from saved subtotals of complete runs.
+
+    Writes ``run_id<TAB>team<TAB>quarter<TAB>points`` lines to ``out``.
+    """
+    saved = tables.read_subtotal_lines(spark, folder)
+    best = staged.best_period_from_subtotals(saved)
+    staged.write_lines(
+        best.select(F.concat_ws("\t", "run_id", "team", F.col("quarter").cast("string"), F.col("points").cast("string")).alias("line"), "run_id", "team"),
+        out,
+        ["run_id", "team"],
+    )
+
+
+def restart_top_scorer(spark: SparkSession, folder: str, out: str) -> None:
+    """Second stage of the top-scorer job from saved subtotals: one line per complete run."""
+    top = staged.top_scorer_from_subtotals(tables.read_subtotal_lines(spark, folder))
+    staged.write_lines(
+        top.select(F.concat_ws("\t", "run_id", "player_name", F.col("total_points").cast("string")).alias("line"), "run_id"),
+        out,
+        ["run_id"],
+    )
+
+
+def text_report(spark: SparkSession, folder: str, out: str) -> None:
+    """The best-quarter and top-scorer sentences as a text folder."""
+    log = feed.current_log(tables.read_event_lines(spark, folder))
+    staged.write_lines(staged.result_text_report(log), out, ["report", "subject"])
+
+
+JOBS = {
+    "ingest": ingest,
+    "clean": clean,
+    "best-period": best_period,
+    "top-scorer": top_scorer,
+    "merge": merge,
+    "restart-best-period": restart_best_period,
+    "restart-top-scorer": restart_top_scorer,
+    "text-report": text_report,
+}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -1,4 +1,7 @@
-"""Feed lines: quoting, headers, rejects, id formats and version choice."""
+"""Feed lines: quoting, headers, rejects, id formats and version choice.
+
+All lines here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -81,3 +81,17 @@ def test_merge_in_place_is_idempotent(spark, scratch_dir):
     assert sorted(tuple(r) for r in twice.collect()) == once
     keys = spark.table("courtlog.merged_events").groupBy("game_id", "eventnum").count()
     assert keys.where("count > 1").count() == 0
+
+
+def test_restarted_second_stages_and_text_report(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    jobs.restart_best_period(spark, folder, os.path.join(scratch_dir, "best"))
+    written = spark.read.text(os.path.join(scratch_dir, "best")).count()
+    assert written == staged.best_period_from_subtotals(tables.read_subtotal_lines(spark, folder)).count()
+    jobs.restart_top_scorer(spark, folder, os.path.join(scratch_dir, "top"))
+    assert os.path.exists(os.path.join(scratch_dir, "top", "_SUCCESS"))
+    jobs.text_report(spark, folder, os.path.join(scratch_dir, "text"))
+    lines = [r[0] for r in spark.read.text(os.path.join(scratch_dir, "text")).collect()]
+    assert any("has scored highest in the full tournament" in line for line in lines)
+    with pytest.raises(AnalysisException):
+        jobs.text_report(spark, folder, os.path.join(scratch_dir, "text"))
