@@ -205,6 +205,15 @@ def top_scorer_sentence(top: DataFrame) -> DataFrame:
     return top.select(F.lit("top_scorer").alias("report"), F.col("player_name").alias("subject"), line.alias("line"))
 
 
+def share_sentence(share: DataFrame, threshold: int = 40) -> DataFrame:
+    """The 40-point share as a sentence, the percentage with two decimals and a percent sign."""
+    line = F.format_string(
+        "%d of %d players scored %d points in a game: %.2f%%",
+        F.col("qualifying_players"), F.col("total_players"), F.lit(threshold), F.col("percentage"),
+    )
+    return share.select(F.lit("high_scorer_share").alias("report"), F.lit("all").alias("subject"), line.alias("line"))
+
+
 def result_text_report(events: DataFrame) -> DataFrame:
     """The best-quarter and top-scorer results rendered as the jobs' sentences."""
     return best_period_sentences(analyses.best_period_per_team(events)).unionByName(
