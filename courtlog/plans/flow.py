@@ -116,42 +116,62 @@ def scoring_runs(events: DataFrame, run_of: int = 10) -> DataFrame:
         F.when((F.col("dv") > 0) & (F.col("dh") > 0), "both")
         .when(F.col("dv") > 0, "visitor")
         .when(F.col("dh") > 0, "home"),
-    ).where(F.col("kind").isNotNull())
-    starts = typed.withColumn(
-        "_new", F.coalesce(F.lag("kind").over(w) != F.col("kind"), F.lit(True)).cast("int")
-    )
-    runs = (
-        starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("kind") != "both")
-        .groupBy("game_id", "_run", "kind")
-        .agg(F.sum(F.when(F.col("kind") == "visitor", F.col("dv")).otherwise(F.col("dh"))).alias("pts"))
-    )
-    per_side = runs.groupBy("game_id", F.col("kind").alias("side")).agg(
-        F.max("pts").alias("longest_run"),
-        F.sum((F.col("pts") >= run_of).cast("long")).alias("runs_of_10"),
     )
-    all_sides = rows.select("game_id").distinct().select(
-        "game_id", F.explode(F.array(F.lit("visitor"), F.lit("home"))).alias("side")
+    # Rows where neither side rose do not break a run: a run starts where the
+    # kind differs from the last non-NULL kind before it.
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    starts = typed.withColumn(
+        "_new",
+        (
+            F.col("kind").isNotNull()
+            & F.coalesce(F.last("kind", ignorenulls=True).over(before) != F.col("kind"), F.lit(True))
+        ).cast("int"),
     )
-    return all_sides.join(per_side, ["game_id", "side"], "left").select(
-        "game_id",
-        "side",
-        F.coalesce(F.col("longest_run"), F.lit(0)).cast("int").alias("longest_run"),
-        F.coalesce(F.col("runs_of_10"), F.lit(0)).alias("runs_of_10"),
+    # Everything below groups by keys that start with game_id, so it reuses
+    # the window's partitioning: no further shuffle, and no second read of
+    # the log to list the games.
+    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "game_id", "_run", "kind"
+    ).agg(F.sum(F.when(F.col("kind") == "visitor", F.col("dv")).otherwise(F.col("dh"))).alias("pts"))
+    per_game = runs.groupBy("game_id").agg(
+        *[
+            agg
+            for side in ("visitor", "home")
+            for agg in (
+                F.max(F.when(F.col("kind") == side, F.col("pts"))).alias(f"_{side}_long"),
+                F.sum(((F.col("kind") == side) & (F.col("pts") >= run_of)).cast("long")).alias(f"_{side}_runs"),
+            )
+        ]
     )
+    sides = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.coalesce(F.col(f"_{side}_long"), F.lit(0)).cast("int").alias("longest_run"),
+            F.coalesce(F.col(f"_{side}_runs"), F.lit(0)).alias("runs_of_10"),
+        )
+        for side in ("visitor", "home")
+    ]
+    return per_game.select("game_id", F.inline(F.array(*sides)))
 
 
 def comeback_wins(events: DataFrame, deficit: int = 15) -> DataFrame:
-    """Games won by a side that trailed by ``deficit`` points or more at some moment."""
-    trailing = scored_rows(events).groupBy("game_id").agg(
-        F.max(F.col("h") - F.col("v")).alias("_v_behind"),
-        F.max(F.col("v") - F.col("h")).alias("_h_behind"),
-    )
-    outcomes = games.game_outcomes(events).where(F.col("winner").isNotNull())
-    joined = outcomes.join(trailing, "game_id")
+    """Games won by a side that trailed by ``deficit`` points or more at some moment.
+
+    The largest deficit of each side is one more column of the per-game
+    outcome aggregate, so the log is read once.
+    """
+    v, h = score_parts("score")
+    scored = v.isNotNull() & h.isNotNull()
+    outcomes = games.game_outcomes(
+        events,
+        extra={
+            "_v_behind": F.max(F.when(scored, h - v)),
+            "_h_behind": F.max(F.when(scored, v - h)),
+        },
+    ).where(F.col("winner").isNotNull())
     visitor_won = F.col("margin") > 0
     behind = F.when(visitor_won, F.col("_v_behind")).otherwise(F.col("_h_behind"))
-    return joined.where(behind >= deficit).select(
+    return outcomes.where(behind >= deficit).select(
         "game_id",
         "winner",
         F.when(visitor_won, "visitor").otherwise("home").alias("winner_side"),

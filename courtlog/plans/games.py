@@ -59,9 +59,27 @@ def final_scores(events: DataFrame) -> DataFrame:
 
 
 def game_final_scores(events: DataFrame) -> DataFrame:
-    """Teams of each game with final points; NULL points when no usable score."""
-    return game_teams(events).join(final_scores(events), "game_id", "left").select(
-        "game_id", "visitor_team", "visitor_points", "home_team", "home_points"
+    """Teams of each game with final points; NULL points when no usable score.
+
+    The teams and the last score come from one aggregate per game.
+    """
+    home_pts = has_pts("homedescription")
+    visitor_pts = has_pts("visitordescription")
+    has_score = present("score")
+    per_game = (
+        events.where(home_pts | visitor_pts | has_score)
+        .groupBy("game_id")
+        .agg(
+            F.max((home_pts | visitor_pts).cast("int")).alias("_scored"),
+            F.max(F.when(home_pts, F.col(TEAM))).alias("home_team"),
+            F.max(F.when(visitor_pts, F.col(TEAM))).alias("visitor_team"),
+            F.max(F.when(has_score, F.struct("period", "eventnum", "eventid", "score"))).alias("_last"),
+        )
+        .where(F.col("_scored") == 1)
+    )
+    visitor, home = score_parts(F.col("_last.score"))
+    return per_game.select(
+        "game_id", "visitor_team", visitor.alias("visitor_points"), "home_team", home.alias("home_points")
     )
 
 
@@ -208,30 +226,34 @@ def last_margin_per_game(events: DataFrame) -> DataFrame:
     )
 
 
-def game_outcomes(events: DataFrame) -> DataFrame:
+def game_outcomes(events: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Each decided game's teams, final margin, loser and winner.
 
     Negative margin: the visitor lost; positive: the home team lost; zero
     leaves both NULL. The first scoring play of each side and the last
     whole-number margin come from one aggregate per game, so the log is
-    read once.
+    read once; ``extra`` adds more per-game aggregates to that same pass
+    (their columns are kept in the output).
     """
     visitor_pts = has_pts("visitordescription")
     home_pts = has_pts("homedescription")
     margin = signed_int("scoremargin")
     first = F.struct("eventid", "eventnum")
+    extra = extra or {}
+    source = events if extra else events.where(visitor_pts | home_pts | margin.isNotNull())
     picked = (
-        events.where(visitor_pts | home_pts | margin.isNotNull())
-        .groupBy("game_id")
+        source.groupBy("game_id")
         .agg(
             F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(visitor_pts, first)).alias("_v"),
             F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(home_pts, first)).alias("_h"),
             F.max_by(margin, F.when(margin.isNotNull(), F.struct("eventid", "eventnum", margin))).alias("margin"),
+            *[agg.alias(name) for name, agg in extra.items()],
         )
         .where(F.col("_v").isNotNull() & F.col("_h").isNotNull() & F.col("margin").isNotNull())
     )
     m = F.col("margin")
     return picked.select(
+        *extra,
         "game_id",
         F.col("_v.t").alias("visitor_team"),
         F.col("_h.t").alias("home_team"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.functions import valid_event
+from courtlog.operators import latest_rows
 from courtlog.sources import feed
 from courtlog.sources.schema import EVENT_DDL, EVENT_NAMES
 
@@ -120,18 +121,14 @@ def merge_feed_into_events(game_events: DataFrame, log: DataFrame) -> DataFrame:
     a row was kept from the table or came from the feed. Applying the merge
     again with the same feed gives the same rows.
     """
-    target = game_events.where(valid_event()).select(*EVENT_NAMES)
+    target = game_events.where(valid_event()).select(*EVENT_NAMES, F.lit("table").alias("origin"))
+    source = log.select(*EVENT_NAMES, F.lit("feed").alias("origin"))
     others = [n for n in EVENT_NAMES if n not in ("game_id", "eventnum")]
-    best = F.max(F.struct(F.col("eventid").alias("_eid"), F.struct(*others).alias("_row")))
-    kept = target.groupBy("game_id", "eventnum").agg(best.alias("_b")).select(
-        "game_id", "eventnum", *[F.col("_b._row")[n].alias(n) for n in others]
-    )
-    source = log.select(*EVENT_NAMES)
-    kept_only = kept.join(source.select("game_id", "eventnum"), ["game_id", "eventnum"], "left_anti")
-    return (
-        kept_only.select(*EVENT_NAMES, F.lit("table").alias("origin"))
-        .unionByName(source.select(*EVENT_NAMES, F.lit("feed").alias("origin")))
-    )
+    # One ranked pick per key over both inputs: the feed first, then the
+    # greatest eventid, then the greatest row (fields in column order, NULL
+    # lowest). Each input is read once and shuffled once.
+    order = [F.col("origin") == "feed", *[F.col(n) for n in others]]
+    return latest_rows(target.unionByName(source), ["game_id", "eventnum"], order)
 
 
 def replace_table_data(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> str:
