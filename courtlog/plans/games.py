@@ -58,28 +58,31 @@ def final_scores(events: DataFrame) -> DataFrame:
     return last.select("game_id", visitor.alias("visitor_points"), home.alias("home_points"))
 
 
-def game_final_scores(events: DataFrame) -> DataFrame:
+def game_final_scores(events: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Teams of each game with final points; NULL points when no usable score.
 
-    The teams and the last score come from one aggregate per game.
+    The teams and the last score come from one aggregate per game; ``extra``
+    adds more per-game aggregates to that pass (kept in the output).
     """
     home_pts = has_pts("homedescription")
     visitor_pts = has_pts("visitordescription")
     has_score = present("score")
+    extra = extra or {}
+    source = events if extra else events.where(home_pts | visitor_pts | has_score)
     per_game = (
-        events.where(home_pts | visitor_pts | has_score)
-        .groupBy("game_id")
+        source.groupBy("game_id")
         .agg(
             F.max((home_pts | visitor_pts).cast("int")).alias("_scored"),
             F.max(F.when(home_pts, F.col(TEAM))).alias("home_team"),
             F.max(F.when(visitor_pts, F.col(TEAM))).alias("visitor_team"),
             F.max(F.when(has_score, F.struct("period", "eventnum", "eventid", "score"))).alias("_last"),
+            *[agg.alias(name) for name, agg in extra.items()],
         )
         .where(F.col("_scored") == 1)
     )
     visitor, home = score_parts(F.col("_last.score"))
     return per_game.select(
-        "game_id", "visitor_team", visitor.alias("visitor_points"), "home_team", home.alias("home_points")
+        "game_id", "visitor_team", visitor.alias("visitor_points"), "home_team", home.alias("home_points"), *extra
     )
 
 

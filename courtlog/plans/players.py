@@ -109,20 +109,23 @@ def player_season_totals(events: DataFrame) -> DataFrame:
     name do not vote). Namesakes on different ids stay separate.
     """
     per_game = player_game_points(events)
-    totals = per_game.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.sum("points").alias("total_points"),
-        F.max("points").alias("best_game"),
-        F.sum((F.col("points") >= 40).cast("long")).alias("forty_point_games"),
+    # One chain: per (player, name) counts and sums, then per player. The
+    # second grouping reuses the first one's partitioning by player_id.
+    per_name = per_game.groupBy("player_id", "player_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("points").alias("_points"),
+        F.max("points").alias("_best"),
+        F.sum((F.col("points") >= 40).cast("long")).alias("_forty"),
     )
-    names = (
-        per_game.where(F.col("player_name").isNotNull())
-        .groupBy("player_id", "player_name")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("player_id")
-        .agg(F.min_by("player_name", F.struct(-F.col("_n"), F.col("player_name"))).alias("player_name"))
+    named = F.when(F.col("player_name").isNotNull(), F.struct(-F.col("_n"), F.col("player_name")))
+    totals = per_name.groupBy("player_id").agg(
+        F.min_by("player_name", named).alias("player_name"),
+        F.sum("_n").alias("games"),
+        F.sum("_points").alias("total_points"),
+        F.max("_best").alias("best_game"),
+        F.sum("_forty").alias("forty_point_games"),
     )
-    return totals.join(names, "player_id", "left").select(
+    return totals.select(
         "player_id",
         "player_name",
         "games",

@@ -103,20 +103,18 @@ def home_court_advantage(events: DataFrame) -> DataFrame:
 
 
 def margin_distribution(events: DataFrame) -> DataFrame:
-    """Games per final winning margin, overtime games counted separately."""
-    finals = games.game_final_scores(events).where(
-        F.col("visitor_points").isNotNull() & F.col("home_points").isNotNull()
-    )
-    overtime = (
-        events.where(F.col("period") > 4)
-        .groupBy("game_id")
-        .agg(F.lit(True).alias("overtime"))
-    )
+    """Games per final winning margin, overtime games counted separately.
+
+    Whether a game went to overtime is one more column of the final-score
+    aggregate, so the events are read once.
+    """
+    finals = games.game_final_scores(
+        events, extra={"overtime": F.coalesce(F.max(F.col("period") > 4), F.lit(False))}
+    ).where(F.col("visitor_points").isNotNull() & F.col("home_points").isNotNull())
     return (
-        finals.join(overtime, "game_id", "left")
-        .select(
+        finals.select(
             F.abs(F.col("home_points") - F.col("visitor_points")).alias("abs_margin"),
-            F.coalesce(F.col("overtime"), F.lit(False)).alias("overtime"),
+            "overtime",
         )
         .groupBy("abs_margin", "overtime")
         .agg(F.count(F.lit(1)).alias("games"))
