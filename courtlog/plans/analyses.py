@@ -136,9 +136,13 @@ def high_scorer_share(events: DataFrame, threshold: int = 40, count_placeholder:
     )
 
 
-def losses_per_team(events: DataFrame) -> DataFrame:
-    """Games lost per team; a drawn final margin counts under a NULL loser."""
-    return games.game_outcomes(events).groupBy("loser").agg(F.count(F.lit(1)).alias("losses"))
+def losses_per_team(events: DataFrame, text_order: bool = False) -> DataFrame:
+    """Games lost per team; a drawn final margin counts under a NULL loser.
+
+    ``text_order`` orders events by eventid as text instead of as a number.
+    """
+    outcomes = games.game_outcomes(events, text_order=text_order)
+    return outcomes.groupBy("loser").agg(F.count(F.lit(1)).alias("losses"))
 
 
 # --- SQL statements of the same results, for DuckDB ---------------------------------

@@ -229,19 +229,24 @@ def last_margin_per_game(events: DataFrame) -> DataFrame:
     )
 
 
-def game_outcomes(events: DataFrame, extra: dict[str, F.Column] | None = None) -> DataFrame:
+def game_outcomes(
+    events: DataFrame, extra: dict[str, F.Column] | None = None, text_order: bool = False
+) -> DataFrame:
     """Each decided game's teams, final margin, loser and winner.
 
     Negative margin: the visitor lost; positive: the home team lost; zero
     leaves both NULL. The first scoring play of each side and the last
     whole-number margin come from one aggregate per game, so the log is
     read once; ``extra`` adds more per-game aggregates to that same pass
-    (their columns are kept in the output).
+    (their columns are kept in the output). ``text_order`` compares eventid
+    as text ("99" after "100"), as a reader that never typed the column
+    would.
     """
     visitor_pts = has_pts("visitordescription")
     home_pts = has_pts("homedescription")
     margin = signed_int("scoremargin")
-    first = F.struct("eventid", "eventnum")
+    eventid = F.col("eventid").cast("string") if text_order else F.col("eventid")
+    first = F.struct(eventid.alias("eventid"), F.col("eventnum"))
     extra = extra or {}
     source = events if extra else events.where(visitor_pts | home_pts | margin.isNotNull())
     picked = (
@@ -249,7 +254,7 @@ def game_outcomes(events: DataFrame, extra: dict[str, F.Column] | None = None) -
         .agg(
             F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(visitor_pts, first)).alias("_v"),
             F.min_by(F.struct(F.col(TEAM).alias("t")), F.when(home_pts, first)).alias("_h"),
-            F.max_by(margin, F.when(margin.isNotNull(), F.struct("eventid", "eventnum", margin))).alias("margin"),
+            F.max_by(margin, F.when(margin.isNotNull(), F.struct(eventid.alias("eventid"), F.col("eventnum"), margin))).alias("margin"),
             *[agg.alias(name) for name, agg in extra.items()],
         )
         .where(F.col("_v").isNotNull() & F.col("_h").isNotNull() & F.col("margin").isNotNull())

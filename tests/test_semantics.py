@@ -72,6 +72,8 @@ def test_high_scorer_share(log):
 
 def test_losses_per_team(log):
     assert rows(analyses.losses_per_team(log), "loser", "losses") == [("Owls", 1), ("Red Foxes", 1)]
+    # As text, eventid 99 sorts after 100-102, so G1's last margin is +20.
+    assert rows(analyses.losses_per_team(log, text_order=True), "loser", "losses") == [("Red Foxes", 2)]
 
 
 def test_best_period_per_team(log):
