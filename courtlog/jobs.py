@@ -5,6 +5,7 @@ exist yet (Spark's ``errorifexists`` mode), so a job never overwrites earlier
 output; Spark's committer marks a finished folder with ``_SUCCESS``.
 
     python -m courtlog.jobs ingest      --tables DIR --out DIR
+    python -m courtlog.jobs season      --tables DIR --out DIR
     python -m courtlog.jobs clean       --tables DIR --out DIR
     python -m courtlog.jobs best-period --tables DIR --out DIR
     python -m courtlog.jobs top-scorer  --tables DIR --out DIR
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog import reports
-from courtlog.plans import events, staged
+from courtlog.plans import analyses, events, flow, games, players, season as season_plans, staged
 from courtlog.session import build_session
 from courtlog.sources import event_table, feed, tables
 
@@ -44,6 +45,40 @@ def ingest(spark: SparkSession, folder: str, out: str) -> None:
     write_table(feed.rejected_lines(lines), os.path.join(out, "rejects"))
 
 
+# Reports answered from the feed's current log by the season job, by output folder name.
+LOG_REPORTS = {
+    "best_period_per_team": analyses.best_period_per_team,
+    "top_scorer": analyses.top_scorer,
+    "high_scorer_share": analyses.high_scorer_share,
+    "losses_per_team": analyses.losses_per_team,
+    "team_period_points": games.team_period_points,
+    "game_outcomes": games.game_outcomes,
+    "high_scorer_games": players.high_scorer_games,
+    "clutch_scoring": players.clutch_scoring,
+    "team_quarter_averages": season_plans.team_quarter_averages,
+    "lead_changes": flow.lead_changes,
+    "largest_lead": flow.largest_lead,
+    "scoring_runs": flow.scoring_runs,
+    "comeback_wins": flow.comeback_wins,
+}
+
+
+def season(spark: SparkSession, folder: str, out: str) -> None:
+    """Parse the feed once, then answer every season question from the stored log.
+
+    Parsing the raw lines is the costliest step of every feed report, so the
+    current log is written to ``out/event_log`` first and each report in
+    ``LOG_REPORTS`` reads that table into ``out/<report>``. The written log
+    also ends the lineage: a lost executor in a later report re-reads the
+    table instead of parsing the feed again.
+    """
+    log_path = os.path.join(out, "event_log")
+    write_table(feed.current_log(tables.read_event_lines(spark, folder)), log_path)
+    log = spark.read.parquet(log_path)
+    for name, plan in LOG_REPORTS.items():
+        write_table(plan(log), os.path.join(out, name))
+
+
 def clean(spark: SparkSession, folder: str, out: str) -> None:
     """Cleaned event table to ``out/clean_events``, flagged rows to ``out/quarantine``."""
     game_events = tables.read_game_events(spark, folder)
@@ -110,6 +145,7 @@ def text_report(spark: SparkSession, folder: str, out: str) -> None:
 
 JOBS = {
     "ingest": ingest,
+    "season": season,
     "clean": clean,
     "best-period": best_period,
     "top-scorer": top_scorer,

@@ -95,3 +95,18 @@ def test_restarted_second_stages_and_text_report(spark, scratch_dir):
     assert any("has scored highest in the full tournament" in line for line in lines)
     with pytest.raises(AnalysisException):
         jobs.text_report(spark, folder, os.path.join(scratch_dir, "text"))
+
+
+def test_season_job_parses_once_and_matches_the_reports(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    jobs.season(spark, folder, scratch_dir)
+    log = feed.current_log(tables.read_event_lines(spark, folder))
+    stored = spark.read.parquet(os.path.join(scratch_dir, "event_log"))
+    assert stored.count() == log.count()
+    for name, plan in jobs.LOG_REPORTS.items():
+        written = spark.read.parquet(os.path.join(scratch_dir, name))
+        direct = plan(log)
+        assert written.columns == direct.columns, name
+        assert sorted(written.collect()) == sorted(direct.collect()), name
+    with pytest.raises(AnalysisException):
+        jobs.season(spark, folder, scratch_dir)  # the log folder exists now
