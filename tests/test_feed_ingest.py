@@ -5,11 +5,18 @@ All lines here are made up for the tests.
 
 from __future__ import annotations
 
+import csv
 import datetime
+import os
+import re
 
+import pyarrow.parquet as pq
+import pytest
+from conftest import data_dir
 from rows import HEADER, event_line, lines_df
 
-from courtlog.sources import feed
+from courtlog.sources import feed, tables
+from courtlog.sources.schema import EVENT_COLUMNS
 
 
 def test_line_kinds_and_parsing(spark):
@@ -79,3 +86,45 @@ def test_event_versions_and_duplicate_deliveries(spark):
     assert versions == {1: (2, True), 2: (2, False)}
     dup = feed.duplicate_deliveries(lines).collect()
     assert [(r["source_file"], r["copies"], r["distinct_lines"], r["extra_rows"]) for r in dup] == [("f1", 2, 2, 2)]
+
+
+def _brute_force_current_log(path: str) -> list[tuple]:
+    """The current log read line by line with Python's csv module, one dict per event key."""
+    integer = re.compile(r"-?[0-9]+(\.0)?")
+
+    def clean(field: str):
+        field = field.strip(" ")
+        return field if field != "" else None
+
+    def to_int(text):
+        if text is None or not integer.fullmatch(text):
+            return None
+        value = int(text[:-2] if text.endswith(".0") else text)
+        return value if -(2**31) <= value < 2**31 else None
+
+    best: dict = {}
+    for r in pq.read_table(path).to_pylist():
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        if text.strip(" ") == "":
+            continue
+        fields = [clean(f) for f in next(csv.reader([text], quotechar='"', doublequote=True))]
+        if fields[0] is not None and fields[0].lower() == "eventid":
+            continue
+        if len(fields) != len(EVENT_COLUMNS):
+            continue
+        row = {name: (to_int(v) if typ == "int" else v) for (name, typ), v in zip(EVENT_COLUMNS, fields)}
+        if row["eventid"] is None or row["eventnum"] is None or row["game_id"] is None:
+            continue
+        order = (r["received_at"], r["source_file"], r["line_no"])
+        key = (row["game_id"], row["eventnum"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, [*row.values(), r["source_file"], r["line_no"], r["received_at"]])
+    return sorted(tuple(str(v) for v in row) for _, row in best.values())
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_current_log_matches_a_line_by_line_csv_reading(spark, name):
+    folder = data_dir(name)
+    log = feed.current_log(tables.read_event_lines(spark, folder))
+    got = sorted(tuple(str(v) for v in row) for row in log.collect())
+    assert got == _brute_force_current_log(os.path.join(folder, "event_lines.parquet"))
