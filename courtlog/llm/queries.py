@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import mixing, quality_rules, rendezvous
+from courtlog.llm import mixing, ngram_join, quality_rules, rendezvous
 from courtlog.sources.tables import read_table
 
 SHARDS = 40
@@ -38,3 +38,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     grown = rendezvous.assign_shards(placed, "doc_id", [1.0] * (SHARDS + 1), "grown_shard")
     numbered = rendezvous.number_within_shards(grown, "shard", "doc_id")
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates, by word shingles."""
+    return ngram_join.ngram_join(read_table(spark, folder, "documents").select("doc_id", "text")) \
+        .select("doc_id", "n_shingles", "component_id", "n_links")
