@@ -221,10 +221,12 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     shared = index.groupBy("fragment").applyInArrow(_shared, SHARED)
     sets = stored(shared.groupBy("chunk").applyInArrow(_candidates(percent), SETS), "shingle-sets")
 
-    classes = sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    candidates = stored(
-        sets.where("shared IS NOT NULL").join(classes, "set_key").where("id = first").dropDuplicates(["id"])
-        .select("id", "n_shingles", "shared", "prefix", "copies"), "candidates")
+    # Stored, so that Spark can split the joins on a set that very many documents have.
+    copied = stored(sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1"), "copied-sets")
+    classed = sets.join(copied, "set_key", "left").select(
+        "id", "n_shingles", "shared", "prefix", F.coalesce("first", "id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+    candidates = stored(classed.where("shared IS NOT NULL AND id = first").drop("first").dropDuplicates(["id"]), "candidates")
     postings = candidates.select("id", F.explode("prefix").alias("mark"))
     leaders = postings.groupBy("mark").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = connected_components(postings.join(leaders, "mark").select(F.col("leader").alias("a"), F.col("id").alias("b")))
@@ -245,10 +247,10 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     roots = connected_components(found.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, F.col("id") == F.col("node"), "left") \
         .select(F.col("id").alias("first"), "root", "links")
-    placed = sets.select("id", "n_shingles", "set_key").join(classes, "set_key", "left").join(linked, "first", "left")
+    placed = classed.select("id", "n_shingles", "first", "copies").join(linked, "first", "left")
     return placed.select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("root", "first", "id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"))
+        F.col("id").alias(key), "n_shingles", F.coalesce("root", "first").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import mixing, ngram_join, quality_rules, rendezvous
+from courtlog.llm import decontamination, mixing, ngram_join, quality_rules, rendezvous, token_counts
 from courtlog.sources.tables import read_table
 
 SHARDS = 40
@@ -44,3 +44,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates, by word shingles."""
     return ngram_join.ngram_join(read_table(spark, folder, "documents").select("doc_id", "text")) \
         .select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and how much of it fits into 512 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), limit=512)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"), "chars_in_limit")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, one row for each such item."""
+    return decontamination.benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
