@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import decontamination, mixing, ngram_join, quality_rules, rendezvous, token_counts
+from courtlog.llm import decontamination, mixing, ngram_join, quality_rules, rendezvous, token_counts, token_files, warc
+from courtlog.llm.storage import new_folder
 from courtlog.sources.tables import read_table
 
 SHARDS = 40
@@ -55,3 +56,18 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, one row for each such item."""
     return decontamination.benchmark_overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, make those seekable, and read every record back."""
+    whole = warc.write_archives(read_table(spark, folder, "pages"), new_folder(spark, "warc"))
+    seekable = warc.normalise_archives(whole, new_folder(spark, "warc-records"))
+    return warc.read_archives(seekable, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read them back: place, length and checksum of each one's ids."""
+    files, dictionary = token_files.write_token_files(read_table(spark, folder, "documents"), token_files.new_token_folder(spark))
+    return token_files.read_token_files(files, dictionary, with_ids=False).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
