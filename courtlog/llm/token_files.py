@@ -42,8 +42,11 @@ def train_dictionary(docs: DataFrame, tokenizer: str, key: str, text: str, docum
 
     The sample is the same in every run. A corpus too small to train on gives an empty dictionary.
     """
-    rows = docs.select(F.substring(F.coalesce(F.col(f"`{text}`"), F.lit("")), 1, characters).alias("text"), F.xxhash64(F.col(f"`{key}`")).alias("at")) \
-        .orderBy("at", "text").limit(documents).collect()
+    # The sample's keys first: texts of all tasks' candidates would be many.
+    at = F.xxhash64(F.col(f"`{key}`"))
+    last = docs.select(at.alias("at")).orderBy("at").limit(documents).agg(F.max("at")).first()[0]
+    rows = docs.where(at <= last).select(F.substring(F.coalesce(F.col(f"`{text}`"), F.lit("")), 1, characters).alias("text")) \
+        .limit(documents).collect() if last is not None else []
     encode = encoder(tokenizer)
     kind = _kind(encode.tokenizer.get_vocab_size())
     samples = []
