@@ -105,21 +105,21 @@ def benchmark_overlaps(
 
     A passage counts when, of 13 words in a row (of the whole item, if it is
     shorter), a share of ``least_equal`` or more are equal, place by place and
-    without regard to the case of A-Z. Returns one row per document and item:
+    without regard to case. Returns one row per document and item:
     ``key``, ``item_key`` (both long), ``first_word`` (where the first match
     begins, from 0) and ``equal_words`` (of the best 13). NULL and empty texts
     match nothing, nor do items of fewer than 10 words: such a short phrase
     says nothing about where it came from. Repeated rows give one result.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(f"`{item_key}`").cast("long"), F.col(f"`{item_text}`")).mapInArrow(_seeds(blank=1), HITS)
+    items = benchmark.select(F.col(f"`{item_key}`").cast("long"), F.lower(F.col(f"`{item_text}`"))).mapInArrow(_seeds(blank=1), HITS)
     place = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     rows = items.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit(32767)).alias("bit")) \
         .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()  # 2^26 bits at most
     allowed = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in rows:
         allowed[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    hits = docs.select(F.col(f"`{key}`").cast("long"), F.col(f"`{text}`")).mapInArrow(_seeds(broadcast=spark.sparkContext.broadcast(allowed)), HITS)
+    hits = docs.select(F.col(f"`{key}`").cast("long"), F.lower(F.col(f"`{text}`"))).mapInArrow(_seeds(broadcast=spark.sparkContext.broadcast(allowed)), HITS)
     pairs = hits.drop("n_words").join(items.select(
         "seed", F.col("id").alias("item"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words")), "seed")
     found = pairs.mapInArrow(_verified(least_equal), "id long, item long, at long, equal long")
