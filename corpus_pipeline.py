@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.llm import mixing, quality_rules, rendezvous
+from courtlog.llm import decontamination, mixing, ngram_join, quality_rules, rendezvous
 from courtlog.session import checkpoint_dir
 from courtlog.sources.tables import read_table
 
@@ -23,6 +23,16 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_clean_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return ngram_join.keep_one_of_each_group(docs)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove documents that hold a passage of the folder's ``benchmark``."""
+    return decontamination.remove_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out the documents of each source to reach its target weight, and shuffle."""
     return mixing.mix_sources(docs).select(*docs.columns)
@@ -35,6 +45,8 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality_rules", clean),
+    ("near_duplicates", drop_near_duplicates),
+    ("benchmark_leaks", drop_leaks),
     ("mix_sources", mix),
     ("shard", shard),
 ]

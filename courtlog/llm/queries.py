@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import decontamination, mixing, ngram_join, quality_rules, rendezvous, token_counts, token_files, warc
+from courtlog.llm import decontamination, language_id, mixing, ngram_join, quality_rules, rendezvous, token_counts, token_files, warc
 from courtlog.llm.storage import new_folder
 from courtlog.sources.tables import read_table
 
@@ -71,3 +71,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files, dictionary = token_files.write_token_files(read_table(spark, folder, "documents"), token_files.new_token_folder(spark))
     return token_files.read_token_files(files, dictionary, with_ids=False).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network trained on three quarters of them; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, folder, "documents")
+    net = language_id.train_on_sample(docs.where(~held_out))
+    return language_id.predict_language(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
