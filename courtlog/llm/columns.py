@@ -32,7 +32,10 @@ def with_fields(rows: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """All columns of ``rows`` and the named fields of the struct ``result``.
 
     A field takes the place of an input column of the same name (in any case).
+    The struct comes out of a generator, so a filter on its fields runs above
+    it instead of working the struct out a second time.
     """
+    result = F.explode(F.array(result))
     taken = {name.lower() for name in names}
     kept = [name for name in rows.columns if name.lower() not in taken]
     nested = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("given"), result.alias("found")) if kept \

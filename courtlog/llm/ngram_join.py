@@ -245,8 +245,8 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     found = stored(work.groupBy("unit").applyInArrow(_links(percent), "id long, root long, links long"), "links")
 
     roots = connected_components(found.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, F.col("id") == F.col("node"), "left") \
-        .select(F.col("id").alias("first"), "root", "links")
+    linked = stored(found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, F.col("id") == F.col("node"), "left") \
+        .select(F.col("id").alias("first"), "root", "links"), "linked")
     placed = classed.select("id", "n_shingles", "first", "copies").join(linked, "first", "left")
     return placed.select(
         F.col("id").alias(key), "n_shingles", F.coalesce("root", "first").alias("component_id"),
