@@ -35,6 +35,13 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row as tab-separated values under a header, one partition in memory at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("NULL" if value is None else str(value) for value in row))
+
+
 def ingest(spark: SparkSession, folder: str, out: str) -> None:
     """Typed current event log to ``out/event_log``, rejected lines to ``out/rejects``.
 
@@ -138,9 +145,16 @@ def restart_top_scorer(spark: SparkSession, folder: str, out: str) -> None:
 
 
 def text_report(spark: SparkSession, folder: str, out: str) -> None:
-    """The best-quarter and top-scorer sentences as a text folder."""
-    log = feed.current_log(tables.read_event_lines(spark, folder))
-    staged.write_lines(staged.result_text_report(log), out, ["report", "subject"])
+    """The best-quarter and top-scorer sentences and the 40-point share as text in ``out/text``.
+
+    The feed is parsed once, into ``out/event_log``.
+    """
+    log_path = os.path.join(out, "event_log")
+    write_table(feed.current_log(tables.read_event_lines(spark, folder)), log_path)
+    log = spark.read.parquet(log_path)
+    share = staged.share_lines(analyses.high_scorer_share(log)).where("line IS NOT NULL").select(
+        F.lit("high_scorer_share").alias("report"), F.col("position").cast("string").alias("subject"), "line")
+    staged.write_lines(staged.result_text_report(log).unionByName(share), os.path.join(out, "text"), ["report", "subject"])
 
 
 JOBS = {
@@ -170,7 +184,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             write_table(df, args.out)
         else:
-            df.show(50, truncate=False)
+            print_rows(df)
     else:
         JOBS[args.job](spark, args.tables, args.out)
     spark.stop()

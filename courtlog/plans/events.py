@@ -97,14 +97,17 @@ def eventid_order_conflicts(game_events: DataFrame) -> DataFrame:
 
 
 def id_name_conflicts(game_events: DataFrame) -> DataFrame:
-    """Player and team ids seen with two or more names, one row per (kind, id, name)."""
+    """Player and team ids seen with two or more names, one row per (kind, id, name).
+
+    ``rows`` counts event rows: one that names a team for two players counts once.
+    """
     pairs = []
     for n in (1, 2, 3):
         pairs.append(F.struct(F.lit("player").alias("kind"), F.col(f"player{n}_id").alias("id"), F.col(f"player{n}_name").alias("name")))
         pairs.append(F.struct(F.lit("team").alias("kind"), F.col(f"player{n}_team_id").alias("id"), F.col(f"player{n}_team_nickname").alias("name")))
     counted = (
         valid_events(game_events)
-        .select(F.inline(F.array(*pairs)))
+        .select(F.inline(F.array_distinct(F.array(*pairs))))
         .where(F.col("id").isNotNull() & (F.col("id") != 0) & present("name"))
         .groupBy("kind", "id", "name")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -179,13 +182,14 @@ SELECT game_id, sum(inv)::BIGINT AS inversions, sum((n > 1)::BIGINT)::BIGINT AS
 FROM per_num GROUP BY game_id HAVING sum(inv) > 0"""
 
 ID_NAME_CONFLICTS_SQL = VALID_EVENTS_CTE + """,
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS event_row FROM ev),
 pairs AS (
-  SELECT 'player' AS kind, player1_id AS id, player1_name AS name FROM ev
-  UNION ALL SELECT 'team', player1_team_id, player1_team_nickname FROM ev
-  UNION ALL SELECT 'player', player2_id, player2_name FROM ev
-  UNION ALL SELECT 'team', player2_team_id, player2_team_nickname FROM ev
-  UNION ALL SELECT 'player', player3_id, player3_name FROM ev
-  UNION ALL SELECT 'team', player3_team_id, player3_team_nickname FROM ev
+  SELECT event_row, 'player' AS kind, player1_id AS id, player1_name AS name FROM numbered
+  UNION SELECT event_row, 'team', player1_team_id, player1_team_nickname FROM numbered
+  UNION SELECT event_row, 'player', player2_id, player2_name FROM numbered
+  UNION SELECT event_row, 'team', player2_team_id, player2_team_nickname FROM numbered
+  UNION SELECT event_row, 'player', player3_id, player3_name FROM numbered
+  UNION SELECT event_row, 'team', player3_team_id, player3_team_nickname FROM numbered
 ), counted AS (
   SELECT kind, id, name, count(*) AS rows FROM pairs
   WHERE id IS NOT NULL AND id <> 0 AND name IS NOT NULL AND name <> '' GROUP BY kind, id, name

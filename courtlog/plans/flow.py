@@ -10,7 +10,7 @@ aggregate, not a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlog.functions import present, score_parts
@@ -100,7 +100,8 @@ def scoring_runs(events: DataFrame, run_of: int = 10) -> DataFrame:
 
     A row's increment per side is its score minus the previous row's (0
     before the first). Rows where only one side rose extend that side's run;
-    rows where neither rose do not break it; rows where both rose end both.
+    rows without a change do not break it; any other row, such as one where
+    both rose or a correction lowered a score, ends both.
     """
     w = _game_order()
     rows = scored_rows(events)
@@ -113,11 +114,11 @@ def scoring_runs(events: DataFrame, run_of: int = 10) -> DataFrame:
     )
     typed = inc.withColumn(
         "kind",
-        F.when((F.col("dv") > 0) & (F.col("dh") > 0), "both")
-        .when(F.col("dv") > 0, "visitor")
-        .when(F.col("dh") > 0, "home"),
+        F.when((F.col("dv") > 0) & (F.col("dh") == 0), "visitor")
+        .when((F.col("dh") > 0) & (F.col("dv") == 0), "home")
+        .when((F.col("dv") != 0) | (F.col("dh") != 0), "neither"),
     )
-    # Rows where neither side rose do not break a run: a run starts where the
+    # Rows without a change do not break a run: a run starts where the
     # kind differs from the last non-NULL kind before it.
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     starts = typed.withColumn(
@@ -189,25 +190,23 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
 
     A possession is a maximal run of the game's plays (in period, eventnum,
     eventid order) whose offensive side is the same, within one period. The
-    offensive side of a play is the side whose description is written, for
-    plays that are not defensive (blocks, steals, fouls, substitutions,
-    timeouts, jump balls); other plays inherit the side before them. Points
-    are the offensive side's score increase over the possession.
+    offensive side of a play is the one side whose own text is not defensive
+    (blocks, steals, fouls, substitutions, timeouts, jump balls), so a stolen
+    ball belongs to the team that lost it; other plays inherit the side before
+    them. Points are the offensive side's score increase over the possession.
 
     Output: game_id, period, possession (1, 2, ... per game), team, side,
     start_eventnum, end_eventnum, plays, points.
     """
-    home = F.col("homedescription")
-    visitor = F.col("visitordescription")
-    text = F.concat_ws(" ", home, visitor)
-    defensive = F.lit(False)
-    for marker in DEFENSIVE_MARKERS:
-        defensive = defensive | F.coalesce(text.contains(marker), F.lit(False))
-    acting_side = (
-        F.when(defensive, None)
-        .when(present(visitor) & ~present(home), "visitor")
-        .when(present(home) & ~present(visitor), "home")
-    )
+    def with_ball(text: str) -> Column:
+        """True if a side's own text is a play made with the ball."""
+        defensive = F.lit(False)
+        for marker in DEFENSIVE_MARKERS:
+            defensive = defensive | F.col(text).contains(marker)
+        return F.coalesce(present(text) & ~defensive, F.lit(False))
+
+    home, visitor = with_ball("homedescription"), with_ball("visitordescription")
+    acting_side = F.when(visitor & ~home, "visitor").when(home & ~visitor, "home")
     v, h = score_parts("score")
     w = Window.partitionBy("game_id").orderBy(*SCORE_ORDER)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -297,7 +296,7 @@ i AS (
     h - CASE WHEN row_number() OVER w = 1 THEN 0 ELSE lag(h) OVER w END AS dh
   FROM ({_ORDERED}) WINDOW w AS (PARTITION BY game_id ORDER BY period, eventnum, eventid, score)
 ), k AS (
-  SELECT *, CASE WHEN dv > 0 AND dh > 0 THEN 'both' WHEN dv > 0 THEN 'visitor' WHEN dh > 0 THEN 'home' END AS kind FROM i
+  SELECT *, CASE WHEN dv > 0 AND dh = 0 THEN 'visitor' WHEN dh > 0 AND dv = 0 THEN 'home' WHEN dv <> 0 OR dh <> 0 THEN 'neither' END AS kind FROM i
 ), n AS (
   SELECT *, coalesce(lag(kind) OVER w <> kind, true)::INTEGER AS new_run FROM k WHERE kind IS NOT NULL
   WINDOW w AS (PARTITION BY game_id ORDER BY period, eventnum, eventid, score)
@@ -305,7 +304,7 @@ i AS (
   SELECT *, sum(new_run) OVER (PARTITION BY game_id ORDER BY period, eventnum, eventid, score ROWS UNBOUNDED PRECEDING) AS run FROM n
 ), runs AS (
   SELECT game_id, run, kind AS side, sum(CASE WHEN kind = 'visitor' THEN dv ELSE dh END) AS pts
-  FROM r WHERE kind <> 'both' GROUP BY game_id, run, kind
+  FROM r WHERE kind <> 'neither' GROUP BY game_id, run, kind
 ), g AS (
   SELECT DISTINCT game_id, unnest(['visitor', 'home']) AS side FROM ({_ORDERED})
 )

@@ -221,6 +221,17 @@ def result_text_report(events: DataFrame) -> DataFrame:
     )
 
 
+def share_lines(share: DataFrame, threshold: int = 40) -> DataFrame:
+    """The 40-point share as three labelled lines, ``position`` 1 to 3; no third line without a percentage."""
+    found = f"Players with {threshold} or more points: "
+    lines = [
+        F.concat(F.lit("Total Number of Players: "), F.col("total_players").cast("string")),
+        F.concat(F.lit(found), F.col("qualifying_players").cast("string")),
+        F.concat(F.lit("Percentage of " + found), F.col("percentage").cast("decimal(38,2)").cast("string"), F.lit("%")),
+    ]
+    return share.select(F.posexplode(F.array(*lines)).alias("position", "line")).select((F.col("position") + 1).alias("position"), "line")
+
+
 # --- whole jobs with their files ----------------------------------------------------
 
 def run_best_period_job(spark: SparkSession, events: DataFrame, staging_dir: str, output_dir: str) -> DataFrame:
@@ -231,7 +242,7 @@ def run_best_period_job(spark: SparkSession, events: DataFrame, staging_dir: str
     ``team<TAB>sentence`` lines to ``output_dir``. Both folders must not
     exist. Returns the result read back from ``output_dir``.
     """
-    write_lines(team_quarter_subtotals(events), staging_dir, ["team", "period"])
+    write_lines(team_quarter_subtotals(events), staging_dir, ["line"])
     staged = read_lines_folder(spark, staging_dir, "team_quarter")
     best = best_period_from_subtotals(staged).select(
         "team", F.col("quarter").alias("period"), "points"

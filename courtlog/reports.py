@@ -26,6 +26,11 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return events.valid_events(tables.read_game_events(spark, folder))
 
 
+def _distinct_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid events once each, however often a file was loaded."""
+    return events.distinct_events(tables.read_game_events(spark, folder))
+
+
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return feed.current_log(tables.read_event_lines(spark, folder))
 
@@ -225,7 +230,7 @@ def comeback_wins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def possession_segmentation(spark: SparkSession, folder: str) -> DataFrame:
-    return flow.possession_segmentation(_events(spark, folder))
+    return flow.possession_segmentation(_distinct_events(spark, folder))
 
 
 # --- ratings, sketches and models ----------------------------------------------------
@@ -259,11 +264,11 @@ def approx_period_average_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.win_probability_model(_events(spark, folder))
+    return models.win_probability_model(_distinct_events(spark, folder))
 
 
 def player_scoring_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.player_scoring_clusters(_events(spark, folder))
+    return models.player_scoring_clusters(_distinct_events(spark, folder))
 
 
 # --- staged subtotals and text reports ---------------------------------------------
@@ -296,6 +301,11 @@ def result_text_report(spark: SparkSession, folder: str) -> DataFrame:
     return staged.result_text_report(_log(spark, folder))
 
 
+def high_scorer_share_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The 40-point share as its three labelled result lines."""
+    return staged.share_lines(high_scorer_share(spark, folder))
+
+
 # --- the event table -------------------------------------------------------------------
 
 def _scratch(spark: SparkSession, name: str) -> str:

@@ -49,8 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder where lineage-cutting tables go.
 
     On a cluster this is ``spark.checkpoint.dir``, set by whoever runs the
-    cluster, and must be visible to every executor. Only when it is unset (a
-    local run or a test) is a fresh local folder created and set.
+    cluster, and must be visible to every executor; without it a cluster
+    session raises an error. Only a local session gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -59,5 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="courtlog-ckpt-"))
     return spark.sparkContext.getCheckpointDir()

@@ -91,7 +91,7 @@ def test_restarted_second_stages_and_text_report(spark, scratch_dir):
     jobs.restart_top_scorer(spark, folder, os.path.join(scratch_dir, "top"))
     assert os.path.exists(os.path.join(scratch_dir, "top", "_SUCCESS"))
     jobs.text_report(spark, folder, os.path.join(scratch_dir, "text"))
-    lines = [r[0] for r in spark.read.text(os.path.join(scratch_dir, "text")).collect()]
+    lines = [r[0] for r in spark.read.text(os.path.join(scratch_dir, "text", "text")).collect()]
     assert any("has scored highest in the full tournament" in line for line in lines)
     with pytest.raises(AnalysisException):
         jobs.text_report(spark, folder, os.path.join(scratch_dir, "text"))

@@ -14,7 +14,7 @@ from rows import events_df
 
 from courtlog.functions import loose_points, score_parts, strict_points
 from courtlog.operators import top_k_with_ties
-from courtlog.plans import analyses, events, games, players
+from courtlog.plans import analyses, events, flow, games, players, staged
 
 COLUMNS = ("eventid", "eventnum", "game_id", "period", "pctimestring", "player1_id", "player1_name",
            "player1_team_nickname", "player2_id", "player2_team_nickname", "player3_id",
@@ -157,3 +157,36 @@ def test_empty_log(spark):
     assert rows(analyses.high_scorer_share(empty), "total_players", "qualifying_players", "percentage") == [(0, 0, None)]
     for plan in (analyses.top_teams, analyses.top_scorer, analyses.losses_per_team, analyses.best_period_per_team):
         assert plan(empty).count() == 0
+
+
+def test_a_lowered_score_ends_a_run(spark):
+    log = events_df(spark, [dict(game_id="g", period=1, eventnum=i, eventid=i, score=s) for i, s in enumerate(["5 - 0", "3 - 0", "10 - 0", "10 - 0", "12 - 0"])])
+    assert {(r.side, r.longest_run) for r in flow.scoring_runs(log).collect()} == {("visitor", 9), ("home", 0)}
+
+
+def test_a_team_named_twice_on_one_row_counts_once(spark):
+    both = dict(game_id="g", period=1, player1_id=1, player1_name="A", player1_team_id=7, player2_id=2, player2_name="B", player2_team_id=7)
+    log = events_df(spark, [dict(both, eventid=1, eventnum=1, player1_team_nickname="Old", player2_team_nickname="Old"),
+                            dict(both, eventid=2, eventnum=2, player1_team_nickname="New", player2_team_nickname="New")])
+    assert {tuple(r) for r in events.id_name_conflicts(log).collect()} == {("team", 7, "Old", 1), ("team", 7, "New", 1)}
+
+
+def test_a_stolen_ball_belongs_to_the_team_that_lost_it(spark):
+    log = events_df(spark, [
+        dict(game_id="g", period=1, eventid=1, eventnum=1, homedescription="A 2' Layup (2 PTS)", player1_team_nickname="Home", score="0 - 2"),
+        dict(game_id="g", period=1, eventid=2, eventnum=2, homedescription="B STEAL (1 STL)", visitordescription="C Bad Pass Turnover", player1_team_nickname="Guests"),
+    ])
+    assert [(r.team, r.side) for r in flow.possession_segmentation(log).orderBy("possession").collect()] == [("Home", "home"), ("Guests", "visitor")]
+
+
+def test_the_share_is_told_in_three_lines(spark):
+    share = spark.createDataFrame([(1200, 90, 7.5), (0, 0, None)], "total_players long, qualifying_players long, percentage double")
+    assert [r.line for r in staged.share_lines(share).collect()] == [
+        "Total Number of Players: 1200", "Players with 40 or more points: 90", "Percentage of Players with 40 or more points: 7.50%",
+        "Total Number of Players: 0", "Players with 40 or more points: 0", None]
+
+
+def test_subtotal_lines_are_sorted_by_key_bytes(spark, scratch_dir):
+    rows = spark.createDataFrame([("A_1\t5",), ("A B_1\t7",), ("A_2\t1",)], "line string").coalesce(1)
+    staged.write_lines(rows, f"{scratch_dir}/lines", ["line"])
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/lines").collect()] == ["A B_1\t7", "A_1\t5", "A_2\t1"]
