@@ -20,11 +20,11 @@ from courtlog.sources.feed import FEED_LOG_CTE
 SCORE_ORDER = ("period", "eventnum", "eventid")
 
 
-def scored_rows(events: DataFrame) -> DataFrame:
-    """Events whose score parses into two integers, with visitor (v) and home (h) points."""
+def scored_rows(events: DataFrame, *more: Column) -> DataFrame:
+    """Events whose score parses into two integers, with visitor (v) and home (h) points and any further columns."""
     v, h = score_parts("score")
     return (
-        events.select("game_id", "period", "eventnum", "eventid", "score", v.alias("v"), h.alias("h"))
+        events.select("game_id", "period", "eventnum", "eventid", "score", v.alias("v"), h.alias("h"), *more)
         .where(F.col("v").isNotNull() & F.col("h").isNotNull())
     )
 

@@ -74,19 +74,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     four plus ``kind`` and the 27 typed event columns (meaningful when the
     line is an event). Repeated deliveries are kept; callers decide how to count them.
 
-    The line is split once and its fields are cleaned by one ``transform``
-    over the field array, which keeps the generated code per row small.
+    Few lines hold a quote: those are split by a regular expression and
+    unquoted, all others are split at their commas and trimmed.
     ``kind`` is produced by a generator so that filters on it placed by
     callers stay above the split instead of being pushed below it with a
     second copy of the parsing expressions.
     """
     meta = ["source_file", "line_no", "received_at", "line"]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1), _clean_field)
+    fields = F.when(F.col("line").contains('"'), quoted).otherwise(F.transform(F.split(text, ",", -1), lambda f: F.nullif(F.trim(f), F.lit(""))))
     split = lines.select(
         *meta,
         (F.trim(text) == "").alias("_blank"),
-        F.transform(fields, _clean_field).alias("_f"),
+        fields.alias("_f"),
     )
     field = {name: F.get(F.col("_f"), i) for i, (name, _) in enumerate(EVENT_COLUMNS)}
     typed = {
