@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlog.plans import analyses, approx, events, flow, games, models, players, ratings, season, staged
+from courtlog.plans import analyses, approx, boxscore, calendar, events, flow, games, models, players, ratings, season, staged
 from courtlog.session import checkpoint_dir
 from courtlog.sources import event_table, feed, tables
 from courtlog.streaming import feed_stream
@@ -211,6 +211,38 @@ def team_quarter_averages(spark: SparkSession, folder: str) -> DataFrame:
     return season.team_quarter_averages(_log(spark, folder))
 
 
+# --- the calendar and box scores ---------------------------------------------------------
+
+def _schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "game_schedule")
+
+
+def game_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which scheduled games never arrived, are unfinished or were not scheduled."""
+    return calendar.game_delivery_audit(_schedule(spark, folder), tables.read_game_events(spark, folder), _log(spark, folder))
+
+
+def rest_days_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.rest_days_effect(_events(spark, folder), _schedule(spark, folder))
+
+
+def team_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.team_streaks(_events(spark, folder), _schedule(spark, folder))
+
+
+def player_box_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return boxscore.player_box_scores(_distinct_events(spark, folder))
+
+
+def game_points_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Final scores against players' points; mismatching sides also go to a review table."""
+    base = _scratch(spark, "points-reconciliation")
+    boxscore.game_points_reconciliation(_events(spark, folder)).write.parquet(f"{base}/all")
+    compared = spark.read.parquet(f"{base}/all")
+    compared.where("status = 'mismatch'").write.parquet(f"{base}/review")
+    return compared
+
+
 # --- game flow ------------------------------------------------------------------------
 
 def lead_changes(spark: SparkSession, folder: str) -> DataFrame:

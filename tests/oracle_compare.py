@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("game_events", "event_lines", "subtotal_lines")
+TABLES = ("game_events", "event_lines", "subtotal_lines", "game_schedule")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
