@@ -106,18 +106,16 @@ def top_scorer(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def merge(spark: SparkSession, folder: str, out: str, database: str = "courtlog") -> str:
-    """Load the event table, then upsert the feed into it in place.
+    """Upsert the feed into the catalog table ``merged_events`` in place.
 
-    The table is declared over ``out/table-initial`` and filled from the
-    stored event table; the merged rows go to a new folder under
-    ``out/versions`` and the table is pointed at it. Returns the location.
+    The first run starts from the stored event table, later ones from the
+    merged table itself. The merged rows go to a new folder under
+    ``out/versions`` and only then is the table pointed at it. Returns the location.
     """
     name = f"{database}.merged_events"
-    event_table.create_event_table(spark, database, os.path.join(out, "table-initial"), table="merged_events", replace=True)
-    tables.read_game_events(spark, folder).write.insertInto(name)
-    target = spark.table(name)
+    target = spark.table(name) if spark.catalog.tableExists(name) else tables.read_game_events(spark, folder)
     merged = event_table.merge_feed_into_events(target, feed.current_log(tables.read_event_lines(spark, folder)))
-    return event_table.replace_table_data(spark, merged, name, os.path.join(out, "versions"))
+    return event_table.replace_table_data(spark, merged, database, "merged_events", os.path.join(out, "versions"))
 
 
 def restart_best_period(spark: SparkSession, folder: str, out: str) -> None:

@@ -345,15 +345,15 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 
 def create_event_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Declare the event table (replacing an earlier declaration) and list its columns.
+    """Declare the empty event table (replacing an earlier declaration) and list its columns.
 
-    The declared schema is checked against the stored event table's, so a
-    drift between the two fails loudly.
+    The stored files' own schema must match the declared one, so that a drift
+    between the two fails loudly.
     """
     columns = event_table.create_event_table(
         spark, "courtlog", _scratch(spark, "event-table"), replace=True
     )
-    stored = tables.read_game_events(spark, folder).schema
+    stored = tables.read_table(spark, folder, "game_events").schema
     declared = spark.table("courtlog.game_events").schema
     if [(f.name, f.dataType) for f in stored] != [(f.name, f.dataType) for f in declared]:
         raise ValueError("declared event table schema differs from the stored table")
@@ -373,9 +373,10 @@ def load_events_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_feed_into_events(spark: SparkSession, folder: str) -> DataFrame:
-    return event_table.merge_feed_into_events(
-        tables.read_game_events(spark, folder), _log(spark, folder)
-    )
+    """Upsert the feed into the stored events; the table ``upserted_events`` then holds the result."""
+    merged = event_table.merge_feed_into_events(tables.read_game_events(spark, folder), _log(spark, folder))
+    location = event_table.replace_table_data(spark, merged, "courtlog", "upserted_events", _scratch(spark, "upsert"))
+    return spark.read.parquet(location)
 
 
 # --- live feed streams -----------------------------------------------------------------

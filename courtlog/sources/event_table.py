@@ -9,10 +9,12 @@ deletes data.
   replace it).
 * ``load_events_append`` appends every accepted event line of some feed
   files, as a text load does, and writes rejected lines with their reason.
-* ``merge_feed_into_events`` upserts the current feed log into the table's
+* ``merge_feed_into_events`` upserts the current feed log into a table of
   events, one row per (game_id, eventnum); ``replace_table_data`` writes the
   result to a new folder and then points the table at it, so a stopped run
-  leaves the old table intact and a rerun produces the same table.
+  leaves the old table intact and a rerun produces the same table. Merged
+  tables are stored as Parquet, which keeps empty text, outer spaces and line
+  breaks as they are.
 """
 
 from __future__ import annotations
@@ -131,17 +133,23 @@ def merge_feed_into_events(game_events: DataFrame, log: DataFrame) -> DataFrame:
     return latest_rows(target.unionByName(source), ["game_id", "eventnum"], order)
 
 
-def replace_table_data(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> str:
-    """Write the 27 event columns of ``df`` as CSV under ``versions_root``; point ``table`` there.
+def replace_table_data(spark: SparkSession, df: DataFrame, database: str, table: str, versions_root: str) -> str:
+    """Write ``df`` as Parquet under ``versions_root``; point ``database.table`` there.
 
+    The table is declared, with the 27 event columns, if it does not exist.
     The old data stays readable until the final catalog switch, so a run
     stopped midway leaves the table as it was; rerunning writes a fresh
-    folder. Returns the new location.
+    folder. Returns the new location, whose files hold all columns of ``df``.
     """
     location = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.select(*EVENT_NAMES).write.mode("errorifexists").csv(location, sep=",", header=False)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    df.write.mode("errorifexists").parquet(location)
+    qualified = f"{_quote(database)}.{_quote(table)}"
+    if spark.catalog.tableExists(qualified):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+        spark.sql(f"CREATE TABLE {qualified} ({EVENT_DDL}) USING parquet LOCATION '{location}'")
     return location
 
 

@@ -67,6 +67,22 @@ def _int_field(text: Column) -> Column:
     return F.when(shape_ok, body.try_cast("int"))
 
 
+def split_fields(text: Column) -> Column:
+    """The cleaned fields of a line, as an array.
+
+    Few lines hold a quote: those are split by a regular expression and
+    unquoted, all others are split at their commas and trimmed.
+    """
+    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1), _clean_field)
+    plain = F.transform(F.split(text, ",", -1), lambda field: F.nullif(F.trim(field), F.lit("")))
+    return F.when(text.contains('"'), quoted).otherwise(plain)
+
+
+def typed_fields(field: dict[str, Column]) -> dict[str, Column]:
+    """The 27 event columns from their cleaned text fields."""
+    return {name: (_int_field(field[name]) if typ == "int" else field[name]) for name, typ in EVENT_COLUMNS}
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every feed line and parse the event lines.
 
@@ -74,26 +90,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     four plus ``kind`` and the 27 typed event columns (meaningful when the
     line is an event). Repeated deliveries are kept; callers decide how to count them.
 
-    Few lines hold a quote: those are split by a regular expression and
-    unquoted, all others are split at their commas and trimmed.
     ``kind`` is produced by a generator so that filters on it placed by
     callers stay above the split instead of being pushed below it with a
     second copy of the parsing expressions.
     """
     meta = ["source_file", "line_no", "received_at", "line"]
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    quoted = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1), _clean_field)
-    fields = F.when(F.col("line").contains('"'), quoted).otherwise(F.transform(F.split(text, ",", -1), lambda f: F.nullif(F.trim(f), F.lit(""))))
     split = lines.select(
         *meta,
         (F.trim(text) == "").alias("_blank"),
-        fields.alias("_f"),
+        split_fields(text).alias("_f"),
     )
-    field = {name: F.get(F.col("_f"), i) for i, (name, _) in enumerate(EVENT_COLUMNS)}
-    typed = {
-        name: (_int_field(field[name]) if typ == "int" else field[name])
-        for name, typ in EVENT_COLUMNS
-    }
+    field = {name: F.get(F.col("_f"), i) for i, name in enumerate(EVENT_NAMES)}
+    typed = typed_fields(field)
     is_header = F.coalesce(F.lower(field["eventid"]) == "eventid", F.lit(False))
     key_ok = typed["eventid"].isNotNull() & typed["eventnum"].isNotNull() & typed["game_id"].isNotNull()
     kind = (
@@ -135,17 +144,14 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, header nor event, with the reason."""
-    return (
-        parse_lines(unique_lines(lines))
-        .where(F.col("kind").isin(*REJECT_KINDS))
-        .select("source_file", "line_no", "line", F.col("kind").alias("reason"))
-    )
+    rejects = parse_lines(lines).where(F.col("kind").isin(*REJECT_KINDS))
+    return unique_lines(rejects.select("source_file", "line_no", "line", F.col("kind").alias("reason")))
 
 
 def rejects_by_file(lines: DataFrame) -> DataFrame:
     """Lines per (source_file, kind), repeated deliveries counted once."""
     return (
-        parse_lines(unique_lines(lines))
+        unique_lines(parse_lines(lines).select("source_file", "line_no", "kind"))
         .groupBy("source_file", "kind")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from conftest import data_dir
+from rows import events_df
 
 from courtlog import jobs
 from courtlog.plans import analyses, staged
@@ -73,14 +75,21 @@ def test_ingest_accounts_for_every_line(spark, scratch_dir):
 
 
 def test_merge_in_place_is_idempotent(spark, scratch_dir):
-    folder = data_dir("sf0.001")
-    jobs.merge(spark, folder, scratch_dir)
-    once = sorted(tuple(r) for r in spark.table("courtlog.merged_events").collect())
+    folder = data_dir("odd")
     log = feed.current_log(tables.read_event_lines(spark, folder))
-    twice = event_table.merge_feed_into_events(spark.table("courtlog.merged_events"), log).drop("origin")
-    assert sorted(tuple(r) for r in twice.collect()) == once
-    keys = spark.table("courtlog.merged_events").groupBy("game_id", "eventnum").count()
-    assert keys.where("count > 1").count() == 0
+    merged = event_table.merge_feed_into_events(tables.read_game_events(spark, folder), log).drop("origin")
+    expected = Counter(map(tuple, merged.collect()))
+    assert expected
+    for _ in range(2):  # the second run merges into the first one's table
+        jobs.merge(spark, folder, scratch_dir)
+        assert Counter(map(tuple, spark.table("courtlog.merged_events").collect())) == expected
+
+
+def test_merged_table_keeps_text_as_it_is(spark, scratch_dir):
+    kept = events_df(spark, [{"eventid": 1, "eventnum": 1, "game_id": "G", "period": 1, "homedescription": "",
+                              "visitordescription": " two\nlines, \"quoted\" ", "score": None}])
+    event_table.replace_table_data(spark, kept, "courtlog_t", "kept", scratch_dir)
+    assert spark.table("courtlog_t.kept").collect() == kept.collect()
 
 
 def test_restarted_second_stages_and_text_report(spark, scratch_dir):
