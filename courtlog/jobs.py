@@ -5,6 +5,7 @@ exist yet (Spark's ``errorifexists`` mode), so a job never overwrites earlier
 output; Spark's committer marks a finished folder with ``_SUCCESS``.
 
     python -m courtlog.jobs ingest      --tables DIR --out DIR
+    python -m courtlog.jobs load-files  --tables DIR --out DIR
     python -m courtlog.jobs season      --tables DIR --out DIR
     python -m courtlog.jobs clean       --tables DIR --out DIR
     python -m courtlog.jobs best-period --tables DIR --out DIR
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from courtlog import reports
 from courtlog.plans import analyses, events, flow, games, players, season as season_plans, staged
 from courtlog.session import build_session
-from courtlog.sources import event_table, feed, tables
+from courtlog.sources import event_table, feed, feed_folder, tables
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -52,6 +53,11 @@ def ingest(spark: SparkSession, folder: str, out: str) -> None:
     write_table(feed.rejected_lines(lines), os.path.join(out, "rejects"))
 
 
+def load_files(spark: SparkSession, folder: str, out: str) -> None:
+    """Load a folder of feed text files by their headers: events and rejected lines to ``out``."""
+    feed_folder.load_feed_folder(spark, folder, out)
+
+
 # Reports answered from the feed's current log by the season job, by output folder name.
 LOG_REPORTS = {
     "best_period_per_team": analyses.best_period_per_team,
@@ -157,6 +163,7 @@ def text_report(spark: SparkSession, folder: str, out: str) -> None:
 
 JOBS = {
     "ingest": ingest,
+    "load-files": load_files,
     "season": season,
     "clean": clean,
     "best-period": best_period,
@@ -172,7 +179,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="courtlog.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=[*JOBS, "report"])
     parser.add_argument("name", nargs="?", help="report name, for the report job")
-    parser.add_argument("--tables", required=True, help="folder holding game_events, event_lines, subtotal_lines")
+    parser.add_argument("--tables", required=True, help="folder of the stored tables; for load-files, of the feed files")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)

@@ -9,6 +9,7 @@ import os
 
 from rows import HEADER, event_line
 
+from courtlog import jobs
 from courtlog.plans import analyses, staged
 from courtlog.sources import feed
 from courtlog.sources.text_files import read_feed_files
@@ -31,3 +32,23 @@ def test_share_sentence(spark):
     share = spark.createDataFrame([(371, 2, 0.54)], "total_players bigint, qualifying_players bigint, percentage double")
     line = staged.share_sentence(share).collect()[0]["line"]
     assert line == "2 of 371 players scored 40 points in a game: 0.54%"
+
+
+def test_files_load_by_their_own_headers(spark, scratch_dir):
+    files = {
+        "reordered.csv": ["export of today", "Game_ID, SCORE,eventnum,EVENTID,weather", 'G1,"2 - 0",1,10,dry',
+                          "GAME_ID,score,EVENTNUM,eventid,weather", "", "G1,2 - 3,2,11.0", "G1,,x,12,wet"],
+        "no_header.csv": ["G2,1,2,3"],
+    }
+    os.makedirs(os.path.join(scratch_dir, "in", "day"))
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, "in", "day", name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines))
+    out = os.path.join(scratch_dir, "out")
+    jobs.load_files(spark, os.path.join(scratch_dir, "in"), out)
+    loaded = spark.read.parquet(out)
+    events = loaded.where("kind = 'event'").select("eventid", "eventnum", "game_id", "score", "period").collect()
+    assert events == [(10, 1, "G1", "2 - 0", None)]
+    rejects = {tuple(r) for r in loaded.where("kind <> 'event'").select("line", "kind").collect()}
+    assert rejects == {("export of today", "field_count"), ("G1,2 - 3,2,11.0", "field_count"),
+                       ("G1,,x,12,wet", "bad_key"), ("G2,1,2,3", "no_header")}
