@@ -88,6 +88,7 @@ def plan_mix(
     weights: Sequence[float] = (5, 2, 1),
     cap: float = 3.0,
     seed: int = 11,
+    size: str | None = None,
 ) -> DataFrame:
     """Each document's place in its source's random order and the number of times the mix takes it.
 
@@ -96,11 +97,12 @@ def plan_mix(
     documents ordered before this one) and ``copies``. A document at the edge
     of a target is taken when its middle lies inside. NULL sources form one
     source; NULL texts have size 0. Repeated rows are documents of their own.
+    If ``size`` names a column of word counts, those are used and no text is read.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     sized = docs.select(
         row.alias("row"), F.col(f"`{source}`").cast("string").alias("source"), F.col(f"`{key}`").alias("id"),
-        word_count(F.col(f"`{text}`")).alias("size"),
+        (F.col(f"`{size}`").cast("long") if size else word_count(F.col(f"`{text}`"))).alias("size"),
         F.xxhash64(F.col(f"`{key}`"), F.lit(seed)).alias("at"),
     ).withColumn("bucket", F.pmod(F.shiftright("at", 40), F.lit(BUCKETS)).cast("int"))
     parts = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -128,13 +130,14 @@ def mix_sources(
     shards: int = 16,
     blocks_per_shard: int = 64,
     seed: int = 11,
+    size: str | None = None,
 ) -> DataFrame:
     """The mixed corpus: one row per document taken, repeats included, shuffled within each shard.
 
     The columns of ``docs`` and ``mix_shard``, which replaces an input column
-    of that name. An empty input gives an empty mix.
+    of that name. An empty input gives an empty mix. ``size`` is that of ``plan_mix``.
     """
-    planned = plan_mix(docs, source, text, key, weights, cap, seed)
+    planned = plan_mix(docs, source, text, key, weights, cap, seed, size)
     targets = planned.groupBy("source_rank").agg(F.max("source_size").alias("source_size"), F.max("target").alias("target"))
     block_words = targets.agg(F.greatest(F.ceil(F.sum("source_size") / (shards * blocks_per_shard)), F.lit(1)).alias("block_words"))
     taken = planned.where("copies > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("turn")).crossJoin(F.broadcast(block_words))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtlog.llm import decontamination, language_id, mixing, ngram_join, quality_rules, rendezvous, token_counts, token_files, warc
-from courtlog.llm.storage import new_folder
+from courtlog.llm.columns import word_count
+from courtlog.llm.storage import new_folder, stored
 from courtlog.sources.tables import read_table
 
 SHARDS = 40
@@ -24,10 +25,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, against its source's target."""
-    planned = mixing.plan_mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return planned.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                          (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    """How many words of each document the mix gives out, against its source's target."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row_no"))
+    docs = stored(docs, "document-sizes")  # the row numbers stay as they are
+    planned = mixing.plan_mix(docs, size="size").select("row.*", "source_size", "target")
+    dealt = mixing.mix_sources(docs, size="size").groupBy("row_no").agg(F.sum("size").alias("taken"), F.count(F.lit(1)).alias("copies"))
+    return planned.join(dealt, "row_no", "left").select(
+        "doc_id", "size", "source_size", "target", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("taken", "copies")])
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtlog.llm import (decontamination, language_id, mixing, ngram_join, quality_rules, rendezvous, token_counts,
+from courtlog.llm import (decontamination, language_id, mixing, ngram_join, quality_rules, queries, rendezvous, token_counts,
                           token_files, tool_calls, warc)
 from courtlog.llm.storage import file_system, new_folder
 from courtlog.llm.word_hashes import text_slices
@@ -136,6 +136,17 @@ def test_mix_takes_whole_documents_in_disjoint_blocks(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_the_mix_report_counts_what_was_dealt(spark, docs, monkeypatch, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    expected = {r.id: r.copies for r in mixing.plan_mix(docs).collect()}
+    rows = queries.source_mix(spark, scratch_dir).collect()
+    assert {r.doc_id: r.copies for r in rows} == expected and all(r.taken == r.size * r.copies for r in rows)
+    deal = mixing.split_blocks
+    monkeypatch.setattr(mixing, "split_blocks", lambda *given: deal(*given).where("shard > 7"))
+    fewer = queries.source_mix(spark, scratch_dir).collect()
+    assert len(fewer) == len(rows) and 0 < sum(r.taken for r in fewer) < sum(r.taken for r in rows)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(docs):
     sharded = rendezvous.assign_shards(rendezvous.assign_shards(docs, "doc_id", [1, 2, 0, 1]), "doc_id", [1, 2, 0, 1, 1], "grown")
     rows = rendezvous.number_within_shards(sharded, "shard", "doc_id").collect()
