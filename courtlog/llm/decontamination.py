@@ -3,7 +3,9 @@
 A seed is a fixed mask over a short run of words; positions where the mask is
 0 are ignored, so a hash of the others also matches where those words were
 replaced. Hashes of the benchmark's runs are joined with those of the
-documents, and the words around each match are compared one by one.
+documents, and the words around each match are compared one by one. Together
+the masks match a passage whichever two of its words were replaced; items of 10
+to 12 words leave less room for that and have shorter masks of their own.
 
 Most document hashes match nothing. A bit array of fixed size, built from the
 benchmark by Spark, goes to every task and stops them before the join. A very
@@ -12,7 +14,7 @@ large benchmark fills it, which lets more hashes through but loses none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,43 +23,45 @@ from pyspark.sql import functions as F
 
 from courtlog.llm.word_hashes import mixed, text_slices, word_hashes
 
-MASKS = ("1101101011", "1011011101", "1110100111")
-SPAN = 10
+MASKS = ("1101101011", "1011011101", "1110100111", "1001101111", "1011110011")
+SHORT_MASKS = ("1111011", "11001111", "110110011", "11110101", "10101111")
+LEAST_WORDS = 10
 WINDOW = 13
-SIDE = WINDOW - SPAN
+SIDE = WINDOW - min(map(len, MASKS + SHORT_MASKS))
 FILTER_BITS = 26
 
 HITS = "seed long, id long, at long, around binary, n_words long"
 
 
-def _runs(words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _runs(words: np.ndarray, firsts: np.ndarray, masks: Sequence[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Per mask: the seed hash at every word, and which words begin a run inside their text."""
-    ends = np.repeat(firsts[1:], np.diff(firsts))
-    fits = np.arange(len(words)) + SPAN <= ends
-    padded = np.concatenate([words, np.zeros(SPAN, np.uint64)])
-    factors = mixed(np.arange(101, 101 + SPAN * len(MASKS), dtype=np.uint64)) | np.uint64(1)
-    for number, mask in enumerate(MASKS):
+    left = np.repeat(firsts[1:], np.diff(firsts)) - np.arange(len(words))
+    padded = np.concatenate([words, np.zeros(WINDOW, np.uint64)])
+    for mask in masks:
+        factors = mixed(np.arange(WINDOW, dtype=np.uint64) + np.uint64(int(mask, 2) * WINDOW)) | np.uint64(1)
         total = np.zeros(len(words), np.uint64)
-        for k in range(SPAN):
-            if mask[k] == "1":
-                total += padded[k:k + len(words)] * factors[number * SPAN + k]
-        yield mixed(total), fits
+        for k, used in enumerate(mask):
+            if used == "1":
+                total += padded[k:k + len(words)] * factors[k]
+        yield mask, mixed(total), left >= len(mask)
 
 
-def _seeds(broadcast=None, blank: int = 0):
-    """Seed hits of a text column: all, or those that the filter lets pass."""
+def _seeds(broadcast=None, masks: Sequence[str] = MASKS + SHORT_MASKS, blank: int = 0):
+    """Seed hits of a text column: those that the filter lets pass or, without one, all that a benchmark item needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = broadcast.value if broadcast is not None else None
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, content, offsets in text_slices(batch.column(1)):
                 words, firsts = word_hashes(content, offsets)
                 texts = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
+                lengths = np.diff(firsts)[texts]
                 found = []
-                for seeds, fits in _runs(words, firsts):
+                for mask, seeds, fits in _runs(words, firsts, masks):
                     if allowed is not None:
                         place = seeds >> np.uint64(64 - FILTER_BITS)
                         fits = fits & ((allowed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+                    else:
+                        fits = fits & (lengths >= WINDOW if mask in MASKS else (lengths >= LEAST_WORDS) & (lengths < WINDOW))
                     at = np.flatnonzero(fits)
                     found.append((seeds[at], at))
                 seeds, at = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -69,7 +73,7 @@ def _seeds(broadcast=None, blank: int = 0):
                 inside = (near >= firsts[own][:, None]) & (near < firsts[own + 1][:, None])
                 around = np.where(inside, (words[np.clip(near, 0, len(words) - 1)] | np.uint64(2)).astype(np.uint32), np.uint32(blank))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(seeds.astype(np.int64)), pa.array(ids[first + own].astype(np.int64)), pa.array(at - firsts[own]),
+                    pa.array(seeds.astype(np.int64)), batch.column(0).take(pa.array(first + own)), pa.array(at - firsts[own]),
                     pa.array([r.tobytes() for r in around], pa.binary()), pa.array(firsts[own + 1] - firsts[own]),
                 ], names=["seed", "id", "at", "around", "n_words"])
     return run
@@ -110,16 +114,19 @@ def benchmark_overlaps(
     begins, from 0) and ``equal_words`` (of the best 13). NULL and empty texts
     match nothing, nor do items of fewer than 10 words: such a short phrase
     says nothing about where it came from. Repeated rows give one result.
+    Passages with one or two replaced words are always found; a ``least_equal``
+    below 0.77 allows more, of which some can be missed.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(f"`{item_key}`").cast("long"), F.lower(F.col(f"`{item_text}`"))).mapInArrow(_seeds(blank=1), HITS)
     place = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    rows = items.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit(32767)).alias("bit")) \
-        .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()  # 2^26 bits at most
+    rows = items.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit(32767)).alias("bit"), "n_words") \
+        .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"), F.min("n_words").alias("shortest")).collect()  # 2^26 bits at most
     allowed = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in rows:
         allowed[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    hits = docs.select(F.col(f"`{key}`").cast("long"), F.lower(F.col(f"`{text}`"))).mapInArrow(_seeds(broadcast=spark.sparkContext.broadcast(allowed)), HITS)
+    masks = MASKS + SHORT_MASKS if any(row["shortest"] < WINDOW for row in rows) else MASKS
+    hits = docs.select(F.col(f"`{key}`").cast("long"), F.lower(F.col(f"`{text}`"))).mapInArrow(_seeds(spark.sparkContext.broadcast(allowed), masks), HITS)
     pairs = hits.drop("n_words").join(items.select(
         "seed", F.col("id").alias("item"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words")), "seed")
     found = pairs.mapInArrow(_verified(least_equal), "id long, item long, at long, equal long")
