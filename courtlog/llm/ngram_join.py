@@ -66,7 +66,7 @@ def _index(size: int, fragments: int):
         order = np.lexsort((marks, part)) if fragments & (fragments - 1) else np.argsort(marks)
         marks, owners, part = marks[order].astype("<u4"), owners[order].astype("<u2"), part[order]
         filled, starts = np.unique(part, return_index=True)
-        ends = [*starts[1:].tolist(), len(part)]
+        ends = [*starts[1:].tolist(), len(part)] if len(part) else []
         rows = list(zip(filled.tolist(), starts.tolist(), ends, strict=True)) or [(0, 0, 0)]
         name = int.from_bytes(hashlib.blake2b(docs.tobytes(), digest_size=8).digest(), "little", signed=True)
         return pa.RecordBatch.from_arrays([
@@ -254,6 +254,14 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without their near-duplicates: of each linked group the one with the smallest key stays."""
-    kept = ngram_join(docs, key, text).where(F.col("component_id") == F.col(key)).select(key).distinct()
-    return docs.join(kept, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents without their near-duplicates: of each linked group the one with the smallest key stays.
+
+    Of rows with the same key one stays. Rows with a NULL key all stay.
+    """
+    named = stored(ngram_join(docs, key, text).groupBy(key).agg(
+        F.bool_or(F.col("component_id") == F.col(key)).alias("stays"), F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull()), "grouped-keys")
+    # Repeated keys are few, so only their rows are compared and no other text is moved for it.
+    left_out = stored(named.where("NOT stays OR n > 1").select(key), "left-out-keys")
+    repeated = stored(named.where("stays AND n > 1").select(key), "repeated-keys")
+    once = docs.join(left_out, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return once.select(*[F.col(f"`{c}`") for c in docs.columns])
