@@ -39,7 +39,7 @@ FRAGMENT_COLUMNS = 4096
 INDEX = "fragment int, chunk long, marks binary, owners binary, docs binary"
 SHARED = "chunk long, marks binary, counts binary, owners binary, docs binary"
 SETS = "id long, n_shingles long, set_key binary, shared binary, prefix array<long>"
-DOC = np.dtype([("id", "<i8"), ("n", "<i4"), ("first", "?"), ("key", "V16")])
+DOC = np.dtype([("id", "<i8"), ("n", "<i4"), ("first", "?"), ("named", "?"), ("key", "V16")])
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
@@ -50,13 +50,14 @@ def _needed(n: np.ndarray, percent: int) -> np.ndarray:
 def _index(size: int, fragments: int):
     def chunk(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         docs = np.zeros(len(ids), DOC)
-        docs["id"] = ids
+        docs["id"] = [i or 0 for i in ids]
+        docs["named"] = [i is not None for i in ids]
         docs["n"] = [len(s) for s in sets]
         keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
         docs["key"] = np.frombuffer(b"".join(keys), "V16")
         best: dict[bytes, int] = {}
         for at, key in enumerate(keys):
-            if len(sets[at]) and (key not in best or ids[at] < ids[best[key]]):
+            if len(sets[at]) and ids[at] is not None and (key not in best or ids[at] < ids[best[key]]):
                 best[key] = at
         chosen = sorted(best.values())
         docs["first"][chosen] = True
@@ -133,7 +134,7 @@ def _candidates(percent: int):
             shared[i] = own.tobytes()
             prefix[i] = own[:spare[i] + 1].astype("<i8")
         return pa.table({
-            "id": pa.array(docs["id"]), "n_shingles": pa.array(docs["n"].astype(np.int64)),
+            "id": pa.array(docs["id"], mask=~docs["named"]), "n_shingles": pa.array(docs["n"].astype(np.int64)),
             "set_key": pa.array([k.tobytes() for k in docs["key"]], pa.binary()),
             "shared": pa.array(shared, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64())),
         })
@@ -208,8 +209,9 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     smallest key that links lead to, itself included) and ``n_links`` (documents
     it links to directly). Words are compared without regard to the case of
     A-Z; a text with fewer words than ``size`` is one shingle. NULL texts and
-    texts without words have no shingles and no links. Keys must not be NULL;
-    repeated rows are copies of each other. Other columns are ignored.
+    texts without words have no shingles and no links. Rows with a NULL key are
+    linked to nothing and have a NULL ``component_id``; repeated rows are copies
+    of each other. Other columns are ignored.
 
     The number of fragments is four times ``spark.sql.shuffle.partitions``,
     which should follow the size of the data as for any shuffle.
@@ -222,10 +224,12 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     sets = stored(shared.groupBy("chunk").applyInArrow(_candidates(percent), SETS), "shingle-sets")
 
     # Stored, so that Spark can split the joins on a set that very many documents have.
-    copied = stored(sets.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    copied = stored(sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
                     .where("copies > 1"), "copied-sets")
+    named = F.col("id").isNotNull()
     classed = sets.join(copied, "set_key", "left").select(
-        "id", "n_shingles", "shared", "prefix", F.coalesce("first", "id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies"))
+        "id", "n_shingles", "shared", "prefix", F.when(named, F.coalesce("first", "id")).alias("first"),
+        F.when(named & F.col("copies").isNotNull(), F.col("copies")).otherwise(1).alias("copies"))
     candidates = stored(classed.where("shared IS NOT NULL AND id = first").drop("first").dropDuplicates(["id"]), "candidates")
     postings = candidates.select("id", F.explode("prefix").alias("mark"))
     leaders = postings.groupBy("mark").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")

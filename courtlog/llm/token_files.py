@@ -29,6 +29,7 @@ from courtlog.llm.storage import file_system, new_folder, spread, stored
 from courtlog.llm.word_hashes import text_slices
 
 MARK = b"TOK1"
+NO_KEY = -1 << 63  # stands for NULL in the files
 ENTRY = np.dtype([("key", "<i8"), ("offset", "<i8"), ("length", "<i8"), ("tokens", "<i8")])
 FILES = "path string, first_key long, documents long, tokens long"
 
@@ -94,8 +95,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     """Encode all texts and write them to ``folder`` in ascending key order; returns the files' table and the dictionary.
 
     Every document ends with ``end_id``, so an empty or NULL text is that id
-    alone. Keys must be whole numbers and not NULL; repeated rows are written
-    repeatedly. Special strings in a text become their tokens. The dictionary is also saved, as
+    alone. Keys are whole numbers above -2^63, which stands for a NULL key and
+    reads back as NULL; repeated rows are written repeatedly. Special strings in a text become their tokens. The dictionary is also saved, as
     ``dictionary.zstd``. Only files in the returned table are valid: a task
     that was lost may leave others behind. An empty input writes no files.
     """
@@ -105,13 +106,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     files.create_dir(base, recursive=True)
     with files.open_output_stream(f"{base}/dictionary.zstd") as out:
         out.write(dictionary)
-    ordered = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text")) \
+    ordered = docs.select(F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(NO_KEY)).alias("key"), F.col(f"`{text}`").alias("text")) \
         .repartitionByRange("key").sortWithinPartitions("key")
     return stored(ordered.mapInArrow(_write(folder, tokenizer, dictionary, end_id, level), FILES), "token-files"), dictionary
 
 
-def read_document(path: str, dictionary: bytes, key: int) -> np.ndarray | None:
+def read_document(path: str, dictionary: bytes, key: int | None) -> np.ndarray | None:
     """The ids of one document, read alone through the file's index; None if the file has no such key."""
+    key = NO_KEY if key is None else key
     files, place = file_system(path)
     with files.open_input_file(place) as source:
         entries, kind, decompressor = _opened(source, dictionary)
@@ -145,7 +147,7 @@ def _read(dictionary: bytes, with_ids: bool):
                         block = source.read_at(int(some["offset"][-1] + some["length"][-1] - some["offset"][0]), int(some["offset"][0]))
                         ids = [np.frombuffer(decompressor.decompress(block[o:o + n]), kind).astype("<u4")
                                for o, n in zip((some["offset"] - some["offset"][0]).tolist(), some["length"].tolist(), strict=True)]
-                        columns = [pa.array(some["key"]), pa.array(starts[low:low + 500]), pa.array([len(i) for i in ids], pa.int64()),
+                        columns = [pa.array(some["key"], mask=some["key"] == NO_KEY), pa.array(starts[low:low + 500]), pa.array([len(i) for i in ids], pa.int64()),
                                    pa.array([zlib.crc32(i) for i in ids], pa.int64())]
                         if with_ids:
                             columns.append(pa.array([i.astype(np.int32) for i in ids], pa.list_(pa.int32())))

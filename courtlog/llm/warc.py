@@ -32,12 +32,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_header(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_header(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A WARC record up to its payload; of a revisit this is all, its payload being that of another record."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id}>" if page_id is not None else f"<urn:uuid:{uuid.uuid4()}>",
         "WARC-Date": date,
         "WARC-Target-URI": " ".join((url or "about:blank").split()),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -75,8 +75,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of pages with equal payloads the one with the smallest key is a response
     and the others are revisits that refer to it. NULL html is an empty
-    payload. Keys are whole numbers and not NULL; a row repeated with its key
-    becomes a further response. Only files in the returned table are valid.
+    payload. Keys are whole numbers; a page with a NULL key gets a random record
+    identifier, which reads back as NULL. A row repeated with its key becomes a
+    further response. Only files in the returned table are valid.
     """
     files, base = file_system(folder)
     files.create_dir(base, recursive=True)
@@ -84,7 +85,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     payload = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
     repeated = stored(rows.groupBy(payload.alias("digest")).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "payloads")
     linked = rows.withColumn("digest", payload).join(repeated, "digest", "left") \
-        .select("id", "url", "html", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to"))
+        .select("id", "url", "html", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to"))
     return stored(linked.mapInArrow(_write(folder, date, level), FILES), "archives")
 
 
@@ -174,7 +175,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
 
 def _page(identifier: str | None) -> int | None:
-    return int(identifier.strip("<>").rpartition(":")[2]) if identifier else None
+    name = (identifier or "").strip("<>")
+    return int(name.removeprefix("urn:page:")) if name.startswith("urn:page:") else None
 
 
 def parse_record(member: bytes, with_payload: bool = True) -> tuple:
