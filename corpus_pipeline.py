@@ -35,12 +35,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out the documents of each source to reach its target weight, and shuffle."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    return mixing.mix_sources(docs).select(*docs.columns, "mix_order")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give each document its shard and its place in it."""
-    return rendezvous.number_within_shards(rendezvous.assign_shards(docs, "doc_id", [1.0] * SHARDS), "shard", "doc_id")
+    """Give each document its shard and its place in it, copies of a document apart from each other."""
+    return rendezvous.number_within_shards(rendezvous.assign_shards(docs, "doc_id", [1.0] * SHARDS), "shard", "mix_order").drop("mix_order")
 
 
 STAGES = [

@@ -134,8 +134,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: one row per document taken, repeats included, shuffled within each shard.
 
-    The columns of ``docs`` and ``mix_shard``, which replaces an input column
-    of that name. An empty input gives an empty mix. ``size`` is that of ``plan_mix``.
+    The columns of ``docs``, ``mix_shard`` and ``mix_order`` (a hash that differs
+    between copies of a document), which replace input columns of those names. An empty input gives an empty mix. ``size`` is that of ``plan_mix``.
     """
     planned = plan_mix(docs, source, text, key, weights, cap, seed, size)
     targets = planned.groupBy("source_rank").agg(F.max("source_size").alias("source_size"), F.max("target").alias("target"))
@@ -145,7 +145,7 @@ def mix_sources(
     last = F.floor(F.col("target") / F.col("block_words"))
     blocked = taken.withColumn("block", F.least(F.floor(position / F.col("block_words")), last).cast("int"))
     dealt = blocked.join(split_blocks(targets, shards, blocks_per_shard, seed), ["source_rank", "block"])
-    names = [c for c in docs.columns if c != "mix_shard"]
+    names = [c for c in docs.columns if c not in ("mix_shard", "mix_order")]
     return dealt.select(*[F.col("row").getField(c).alias(c) for c in names], F.col("shard").alias("mix_shard"),
                         F.xxhash64("id", "turn", F.lit(seed)).alias("mix_order")) \
-        .repartition("mix_shard", F.pmod("mix_order", F.lit(64))).sortWithinPartitions("mix_shard", "mix_order").drop("mix_order")
+        .repartition("mix_shard", F.pmod("mix_order", F.lit(64))).sortWithinPartitions("mix_shard", "mix_order")
