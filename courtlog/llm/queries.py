@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.llm import decontamination, language_id, mixing, ngram_join, quality_rules, rendezvous, token_counts, token_files, warc
+from courtlog.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    ngram_join,
+    quality_rules,
+    rendezvous,
+    token_counts,
+    token_files,
+    warc,
+    whitening,
+)
 from courtlog.llm.columns import word_count
 from courtlog.llm.storage import new_folder, stored
 from courtlog.sources.tables import read_table
@@ -84,3 +95,9 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     net = language_id.train_on_sample(docs.where(~held_out))
     return language_id.predict_language(docs, net).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 main components of every embedding, whitened over all of them."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
