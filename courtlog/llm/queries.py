@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtlog.llm import (
     decontamination,
     language_id,
+    lexical_search,
     mixing,
     ngram_join,
     quality_rules,
@@ -101,3 +102,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 32 main components of every embedding, whitened over all of them."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector"))
     return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by the weight of common terms."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=20)

@@ -10,7 +10,8 @@ import pyarrow as pa
 
 PRIME = 0x9E3779B97F4A7C15
 INVERSE = pow(PRIME, -1, 1 << 64)
-MASK = (1 << 64) - 1
+PIECE = 1 << 21
+WHITE_SPACE = b" \t\n\x0b\f\r"
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -20,28 +21,28 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of PRIME and of its inverse modulo 2^64, up to 2^bits of them."""
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of PRIME and of its inverse modulo 2^64, for every place in a piece."""
     out = []
     for base in (PRIME, INVERSE):
-        steps = np.full(1 << bits, base, np.uint64)
+        steps = np.full(PIECE, base, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
     return out[0], out[1]
 
 
-@lru_cache(maxsize=2)
-def _byte_values(lower: bool) -> np.ndarray:
-    """A random number for each byte; 0 for white space; capital A-Z as a-z if ``lower``."""
+@lru_cache(maxsize=4)
+def _byte_values(lower: bool, gaps: bytes) -> np.ndarray:
+    """A random number for each byte; 0 for the ``gaps`` between words; capital A-Z as a-z if ``lower``."""
     values = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(PRIME))
-    values[[32, 9, 10, 11, 12, 13]] = 0
+    values[list(gaps)] = 0
     if lower:
         values[65:91] = values[97:123]
     return values
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most_bytes: int = PIECE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole rows of about ``most_bytes`` bytes.
 
     Yields (first row, bytes, offsets of the rows in them). NULL is empty. A
@@ -60,23 +61,44 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(content: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and where each text's words begin (one more entry at the end)."""
-    if not len(content):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    values = _byte_values(lower)[content]
-    inside = values != 0
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    edges = offsets[:-1][offsets[:-1] < len(content)]
-    begins[edges] = inside[edges]
-    starts = np.flatnonzero(begins)
-    firsts = np.searchsorted(starts, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), firsts
-    up, down = _powers(max(21, int(len(content)).bit_length()))
-    values *= up[:len(values)]
-    return mixed(np.add.reduceat(values, starts) * down[starts]), firsts
+def word_hashes(content: np.ndarray, offsets: np.ndarray, lower: bool = True, gaps: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and where each text's words begin (one more entry at the end).
+
+    Works through the bytes in pieces, so that besides the hashes a long text
+    takes no more memory than a short one.
+    """
+    table = _byte_values(lower, gaps)
+    up, down = _powers()
+    sums: list[np.ndarray] = []
+    firsts = np.zeros(len(offsets), np.int64)
+    count = open_bytes = 0  # words so far; length of the one that the last piece ended in
+    for begin in range(0, len(content), PIECE):
+        values = table[content[begin:begin + PIECE]]
+        inside = values != 0
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        low, high = np.searchsorted(offsets, [begin, begin + len(values)])
+        edges = offsets[low:high] - begin
+        begins[edges] = inside[edges]
+        starts = np.flatnonzero(begins)
+        goes_on = bool(open_bytes and inside[0] and not (len(edges) and edges[0] == 0))
+        firsts[low:high] = count - goes_on + np.searchsorted(starts, edges)
+        if not len(starts):
+            open_bytes = 0
+            continue
+        values *= up[:len(values)]
+        found = np.add.reduceat(values, starts) * down[starts]
+        last = len(values) - int(starts[-1]) if inside[-1] else 0
+        if goes_on:
+            sums[-1][-1:] += found[:1] * np.uint64(pow(PRIME, open_bytes, 1 << 64))
+            found = found[1:]
+            last += open_bytes if last and not len(found) else 0
+        open_bytes = last
+        count += len(found)
+        if len(found):
+            sums.append(found)
+    firsts[np.searchsorted(offsets, len(content)):] = count
+    return mixed(np.concatenate(sums)) if sums else np.zeros(0, np.uint64), firsts
 
 
 def shingle_sets(words: np.ndarray, firsts: np.ndarray, size: int = 5) -> list[np.ndarray]:
