@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtlog.llm import (
     decontamination,
+    disclosure,
     language_id,
     lexical_search,
     mixing,
@@ -107,3 +108,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that share most with each benchmark item, by the weight of common terms."""
     return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), top=20)
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, places and a checksum of the personal data in every document, and the terms that give it away."""
+    found = disclosure.private_spans(read_table(spark, folder, "documents"))
+    kinds = [kind[0] for kind in disclosure.KINDS]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *[of_kind(kind) for kind in kinds], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
