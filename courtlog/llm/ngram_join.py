@@ -1,20 +1,19 @@
 """Near-duplicate join on word shingles by vertical partitioning.
 
-The order of all shingle hashes is cut into fragments. Each fragment holds its
-part of every document's shingles and is handled by itself; what a document or
-a pair of documents has in common is counted per fragment and summed.
-
-1. ``_index``: each task writes its documents' shingles, sorted, by fragment.
-2. ``_shared``: a fragment finds the shingles that occur in two sets or more.
-3. ``_candidates``: a document can only have a partner if enough of its
-   shingles are shared at all; that removes most documents. The others keep
-   their shared shingles, rarest first, and the few rarest of them (the prefix)
-   of which any partner must hold one.
-4. Documents that share a prefix shingle form groups, whose pairs are counted
-   in blocks (``_links``): partial overlaps per fragment, summed in a matrix.
+Every shingle has a hash, and the order of all hashes is cut into fragments.
+
+1. ``_index``: near-duplicates of any set have many of its shingles, so some of
+   them are among its smallest hashes. Each task writes these, by fragment.
+2. ``_shared``: a fragment counts in how many sets each of its shingles occurs.
+3. ``_candidates``: a document can only have a partner if enough of its smallest
+   shingles are shared; that removes most documents. Of the others, the rarest
+   shared shingles are kept, of which any partner must hold one.
+4. Documents that share such a shingle form groups. Their whole sets are made
+   anew from their texts, and the pairs of a group are counted in blocks
+   (``_links``): partial overlaps per fragment of the order, summed in a matrix.
    A block returns links as a forest, so rows stay in proportion to documents.
 
-Documents with equal shingle sets are joined first and count as one after that.
+Documents with equal shingle sets are one node of that graph.
 """
 
 from __future__ import annotations
@@ -31,70 +30,76 @@ from courtlog.llm.components import connected_components
 from courtlog.llm.storage import stored
 from courtlog.llm.word_hashes import shingle_sets, text_slices, word_hashes
 
-CHUNK_SHINGLES = 1 << 21
+CHUNK_SHINGLES = 1 << 18
 CHUNK_DOCS = 60_000
 BLOCK = 512
 FRAGMENT_COLUMNS = 4096
 
 INDEX = "fragment int, chunk long, marks binary, owners binary, docs binary"
 SHARED = "chunk long, marks binary, counts binary, owners binary, docs binary"
-SETS = "id long, n_shingles long, set_key binary, shared binary, prefix array<long>"
-DOC = np.dtype([("id", "<i8"), ("n", "<i4"), ("first", "?"), ("named", "?"), ("key", "V16")])
+SETS = "id long, n_shingles long, node long, prefix array<long>"
+DOC = np.dtype([("id", "<i8"), ("n", "<i8"), ("node", "<i8"), ("first", "?"), ("named", "?")])
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
-    """The least overlap a set of n shingles has with a partner."""
+    """The least overlap a set of n shingles has with a partner, and the least size of that partner."""
     return -(-n.astype(np.int64) * percent // 100)
 
 
-def _index(size: int, fragments: int):
-    def chunk(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
-        docs = np.zeros(len(ids), DOC)
-        docs["id"] = [i or 0 for i in ids]
-        docs["named"] = [i is not None for i in ids]
-        docs["n"] = [len(s) for s in sets]
-        keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        docs["key"] = np.frombuffer(b"".join(keys), "V16")
-        best: dict[bytes, int] = {}
-        for at, key in enumerate(keys):
-            if len(sets[at]) and ids[at] is not None and (key not in best or ids[at] < ids[best[key]]):
-                best[key] = at
-        chosen = sorted(best.values())
-        docs["first"][chosen] = True
-        marks = np.concatenate([sets[i] for i in chosen]) if chosen else np.zeros(0, np.uint64)
-        owners = np.repeat(np.array(chosen, np.uint16), [len(sets[i]) for i in chosen])
-        part = ((marks >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
-        order = np.lexsort((marks, part)) if fragments & (fragments - 1) else np.argsort(marks)
-        marks, owners, part = marks[order].astype("<u4"), owners[order].astype("<u2"), part[order]
+def _expected(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two linked sets must have in common among their smallest ones, if both have n or more."""
+    return np.minimum(_needed(n, percent), n // 4 + 1)
+
+
+def _node(shingles: np.ndarray) -> int:
+    """The number that stands for a set of shingles."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def _index(size: int, percent: int, fragments: int):
+    def chunk(rows: list[tuple], sets: list[np.ndarray]) -> pa.RecordBatch:
+        docs = np.array(rows, DOC)
+        chosen = np.flatnonzero(docs["first"])
+        marks = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        owners = np.repeat(chosen.astype("<u2"), [len(s) for s in sets])
+        part = ((marks & np.uint64(0xFFFFFFFF)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        marks, owners, part = (marks[order] >> np.uint64(32)).astype("<u4"), owners[order], part[order]
         filled, starts = np.unique(part, return_index=True)
         ends = [*starts[1:].tolist(), len(part)] if len(part) else []
-        rows = list(zip(filled.tolist(), starts.tolist(), ends, strict=True)) or [(0, 0, 0)]
+        found = list(zip(filled.tolist(), starts.tolist(), ends, strict=True)) or [(0, 0, 0)]
         name = int.from_bytes(hashlib.blake2b(docs.tobytes(), digest_size=8).digest(), "little", signed=True)
         return pa.RecordBatch.from_arrays([
-            pa.array([r[0] for r in rows], pa.int32()),
-            pa.array([name] * len(rows), pa.int64()),
-            pa.array([marks[a:b].tobytes() for _, a, b in rows], pa.binary()),
-            pa.array([owners[a:b].tobytes() for _, a, b in rows], pa.binary()),
-            pa.array([docs.tobytes(), *[None] * (len(rows) - 1)], pa.binary()),
+            pa.array([r[0] for r in found], pa.int32()),
+            pa.array([name] * len(found), pa.int64()),
+            pa.array([marks[a:b].tobytes() for _, a, b in found], pa.binary()),
+            pa.array([owners[a:b].tobytes() for _, a, b in found], pa.binary()),
+            pa.array([docs.tobytes(), *[None] * (len(found) - 1)], pa.binary()),
         ], names=["fragment", "chunk", "marks", "owners", "docs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
+        rows: list[tuple] = []
         sets: list[np.ndarray] = []
+        seen: set[int] = set()
         held = 0
         for batch in batches:
             names = batch.column(0).to_pylist()
             for first, content, offsets in text_slices(batch.column(1)):
                 new = shingle_sets(*word_hashes(content, offsets), size)
-                ids += names[first:first + len(new)]
-                sets += new
-                held += sum(map(len, new))
-                if held >= CHUNK_SHINGLES or len(ids) >= CHUNK_DOCS - 5000:
-                    for a in range(0, len(ids), CHUNK_DOCS):
-                        yield chunk(ids[a:a + CHUNK_DOCS], sets[a:a + CHUNK_DOCS])
-                    ids, sets, held = [], [], 0
-        for a in range(0, len(ids), CHUNK_DOCS):
-            yield chunk(ids[a:a + CHUNK_DOCS], sets[a:a + CHUNK_DOCS])
+                lengths = np.array([len(s) for s in new])
+                sent = lengths - _needed(lengths, percent) + _expected(lengths, percent)
+                for own, some, name in zip(new, sent.tolist(), names[first:first + len(new)], strict=True):
+                    node = _node(own)
+                    chosen = len(own) > 0 and name is not None and node not in seen
+                    rows.append((name or 0, len(own), node, chosen, name is not None))
+                    if chosen:
+                        seen.add(node)
+                        sets.append(own[:some].copy())
+                        held += len(sets[-1])
+                    if held >= CHUNK_SHINGLES or len(rows) >= CHUNK_DOCS:
+                        yield chunk(rows, sets)
+                        rows, sets, seen, held = [], [], set(), 0
+        yield chunk(rows, sets)
     return run
 
 
@@ -102,8 +107,7 @@ def _shared(table: pa.Table) -> pa.Table:
     """Of one fragment: the shingles held by two sets or more, given back to their chunks."""
     fragment = table.column("fragment")[0].as_py()
     marks = [np.frombuffer(m, "<u4") for m in table.column("marks").to_pylist()]
-    every = np.concatenate(marks)
-    _, back, counts = np.unique(every, return_inverse=True, return_counts=True)
+    _, back, counts = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
     counts = counts[back]
     out: dict[str, list] = {"chunk": table.column("chunk").to_pylist(), "marks": [], "counts": [], "owners": [], "docs": table.column("docs").to_pylist()}
     at = 0
@@ -127,20 +131,32 @@ def _candidates(percent: int):
         marks, owners = marks[order], owners[order]
         held = np.bincount(owners, minlength=len(docs))
         ends = np.cumsum(held)
-        spare = held - _needed(docs["n"], percent)
-        shared, prefix = [None] * len(docs), [None] * len(docs)
+        spare = held - _expected(_needed(docs["n"], percent), percent)
+        prefix = [None] * len(docs)
         for i in np.flatnonzero((spare >= 0) & docs["first"]).tolist():
-            own = marks[ends[i] - held[i]:ends[i]]
-            shared[i] = own.tobytes()
-            prefix[i] = own[:spare[i] + 1].astype("<i8")
+            prefix[i] = marks[ends[i] - held[i]:ends[i] - held[i] + spare[i] + 1].astype("<i8")
         return pa.table({
-            "id": pa.array(docs["id"], mask=~docs["named"]), "n_shingles": pa.array(docs["n"].astype(np.int64)),
-            "set_key": pa.array([k.tobytes() for k in docs["key"]], pa.binary()),
-            "shared": pa.array(shared, pa.binary()), "prefix": pa.array(prefix, pa.list_(pa.int64())),
+            "id": pa.array(docs["id"], mask=~docs["named"]), "n_shingles": pa.array(docs["n"]),
+            "node": pa.array(docs["node"]), "prefix": pa.array(prefix, pa.list_(pa.int64())),
         })
     return run
 
 
+def _whole_sets(size: int):
+    """The nodes and whole shingle sets of texts, for rows (node, text, place)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column(0).to_pylist()
+            for first, content, offsets in text_slices(batch.column(1)):
+                sets = shingle_sets(*word_hashes(content, offsets), size)
+                kept = [i for i, own in enumerate(sets) if _node(own) == nodes[first + i]]  # a key can have several texts
+                rows = pa.array([first + i for i in kept], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array([sets[i].tobytes() for i in kept], pa.binary())],
+                    names=["node", "place", "shingles"])
+    return run
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections of two lists of sets, summed over fragments of their common order."""
     total = np.zeros((len(left), len(right)), np.float32)
@@ -179,26 +195,28 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
 
 def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        ids, groups = table.column("id").to_numpy(), table.column("group").to_numpy()
-        sizes, copies = table.column("n_shingles").to_numpy(), table.column("copies").to_numpy()
-        sides = table.column("side").to_numpy()
-        shared = table.column("shared").to_pylist()
-        order = np.argsort(groups, kind="stable")
+        nodes, groups, copies, sides = (table.column(n).to_numpy() for n in ("node", "group", "copies", "side"))
+        shingles = table.column("shingles").to_pylist()
+        order = np.lexsort((nodes, groups))
+        same = np.zeros(len(order), bool)  # rows that repeat a document
+        same[1:] = (nodes[order][1:] == nodes[order][:-1]) & (groups[order][1:] == groups[order][:-1])
+        order = order[~same]
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-            sets = {i: np.frombuffer(shared[i], "<u8") for i in members.tolist()}
+            sets = {i: np.frombuffer(shingles[i], "<u8") for i in members.tolist()}
             row, column = members[sides[members] < 2], members[sides[members] != 1]
             if not len(row) or not len(column):
                 continue
-            both = overlaps([sets[i] for i in row.tolist()], [sets[i] for i in column.tolist()]).astype(np.int64)
-            union = sizes[row][:, None] + sizes[column][None, :] - both
-            linked = (100 * both >= percent * union) & (ids[row][:, None] != ids[column][None, :])
-            roots = _forest(linked, ids[row], ids[column])
-            out.append((ids[row], roots[0], linked @ copies[column]))
+            left, right = [sets[i] for i in row.tolist()], [sets[i] for i in column.tolist()]
+            both = overlaps(left, right).astype(np.int64)
+            union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :] - both
+            linked = (100 * both >= percent * union) & (nodes[row][:, None] != nodes[column][None, :])
+            roots = _forest(linked, nodes[row], nodes[column])
+            out.append((nodes[row], roots[0], linked @ copies[column]))
             if sides[members[0]]:
-                out.append((ids[column], roots[1], copies[row] @ linked))
+                out.append((nodes[column], roots[1], copies[row] @ linked))
         merged = [np.concatenate(x) for x in zip(*out, strict=True)] or [np.zeros(0, np.int64)] * 3
-        return pa.table({"id": merged[0], "root": merged[1], "links": merged[2].astype(np.int64)})
+        return pa.table({"node": merged[0], "root": merged[1], "links": merged[2].astype(np.int64)})
     return run
 
 
@@ -211,7 +229,8 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     A-Z; a text with fewer words than ``size`` is one shingle. NULL texts and
     texts without words have no shingles and no links. Rows with a NULL key are
     linked to nothing and have a NULL ``component_id``; repeated rows are copies
-    of each other. Other columns are ignored.
+    of each other, and different texts under one key are documents of their
+    own. Other columns are ignored.
 
     The number of fragments is four times ``spark.sql.shuffle.partitions``,
     which should follow the size of the data as for any shuffle.
@@ -219,53 +238,54 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     spark = docs.sparkSession
     fragments = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-    index = texts.mapInArrow(_index(size, fragments), INDEX)
-    shared = index.groupBy("fragment").applyInArrow(_shared, SHARED)
+    shared = texts.mapInArrow(_index(size, percent, fragments), INDEX).groupBy("fragment").applyInArrow(_shared, SHARED)
     sets = stored(shared.groupBy("chunk").applyInArrow(_candidates(percent), SETS), "shingle-sets")
 
-    # Stored, so that Spark can split the joins on a set that very many documents have.
-    copied = stored(sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-                    .where("copies > 1"), "copied-sets")
-    named = F.col("id").isNotNull()
-    classed = sets.join(copied, "set_key", "left").select(
-        "id", "n_shingles", "shared", "prefix", F.when(named, F.coalesce("first", "id")).alias("first"),
-        F.when(named & F.col("copies").isNotNull(), F.col("copies")).otherwise(1).alias("copies"))
-    candidates = stored(classed.where("shared IS NOT NULL AND id = first").drop("first").dropDuplicates(["id"]), "candidates")
-    postings = candidates.select("id", F.explode("prefix").alias("mark"))
-    leaders = postings.groupBy("mark").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = connected_components(postings.join(leaders, "mark").select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    # Documents that share a rare shingle, as edges to the smallest of them.
+    postings = sets.where("prefix IS NOT NULL").select("node", F.explode("prefix").alias("mark"))
+    leaders = postings.groupBy("mark").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").drop("last")
+    groups = connected_components(postings.join(leaders, "mark").select(F.col("leader").alias("a"), F.col("node").alias("b")))
+    classes = stored(sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy("node").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+                     .join(groups, "node", "left").where("copies > 1 OR root IS NOT NULL"), "set-classes")
+    grouped = classes.where("root IS NOT NULL")
 
     # Small groups are bundled; a large one is cut into blocks, and every pair of blocks is a unit of work.
-    members = groups.join(groups.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root") \
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")) \
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    bundles = max(1, groups.count() // BLOCK)
-    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.col("node").alias("id"), F.col("root").alias("group"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bundles)))
-        .otherwise(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other"))).alias("unit"),
+    members = grouped.join(grouped.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    place = F.struct(F.col("root").alias("group"), "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    wanted = texts.join(members.select(F.col("first").alias("id"), "node", place.alias("place")), "id").select("node", "text", "place")
+    kind = wanted.schema["place"].dataType.simpleString()
+    whole = wanted.mapInArrow(_whole_sets(size), f"node long, place {kind}, shingles binary")
+    bundles = max(1, grouped.count() // BLOCK)
+    cells = whole.select("node", "place.*", "shingles").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "node", "group", "copies", "shingles",
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(bundles)))
+        .otherwise(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))).alias("unit"),
         F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2).alias("side"))
-    work = cells.join(candidates.drop("prefix"), "id")
-    found = stored(work.groupBy("unit").applyInArrow(_links(percent), "id long, root long, links long"), "links")
-
-    roots = connected_components(found.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    linked = stored(found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, F.col("id") == F.col("node"), "left") \
-        .select(F.col("id").alias("first"), "root", "links"), "linked")
-    placed = classed.select("id", "n_shingles", "first", "copies").join(linked, "first", "left")
-    return placed.select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("root", "first").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = stored(cells.groupBy("unit").applyInArrow(_links(percent), "node long, root long, links long"), "links")
+
+    roots = connected_components(found.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")))
+    least = roots.join(classes.select("node", "first"), "node").groupBy("root").agg(F.min("first").alias("component"))
+    linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(roots.join(least, "root").select("node", "component"), "node", "left")
+    # Stored, so that Spark can split the join on a set that very many documents have.
+    placed = stored(classes.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "first").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+        .where("links > 0"), "linked-sets")
+    named = F.col("id").isNotNull()
+    return sets.select("id", "n_shingles", "node").join(placed, "node", "left").select(
+        F.col("id").alias(key), "n_shingles", F.when(named, F.coalesce("component", "id")).alias("component_id"),
+        F.when(named, F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without their near-duplicates: of each linked group the one with the smallest key stays.
 
-    Of rows with the same key one stays. Rows with a NULL key all stay.
+    Of rows with the same key and text one stays; if a key has several texts, they go or stay together. Rows with a NULL key all stay.
     """
     named = stored(ngram_join(docs, key, text).groupBy(key).agg(
         F.bool_or(F.col("component_id") == F.col(key)).alias("stays"), F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull()), "grouped-keys")
     # Repeated keys are few, so only their rows are compared and no other text is moved for it.
     left_out = stored(named.where("NOT stays OR n > 1").select(key), "left-out-keys")
     repeated = stored(named.where("stays AND n > 1").select(key), "repeated-keys")
-    once = docs.join(left_out, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+    once = docs.join(left_out, key, "left_anti").unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key, text]))
     return once.select(*[F.col(f"`{c}`") for c in docs.columns])

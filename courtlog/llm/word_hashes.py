@@ -10,7 +10,7 @@ import pyarrow as pa
 
 PRIME = 0x9E3779B97F4A7C15
 INVERSE = pow(PRIME, -1, 1 << 64)
-PIECE = 1 << 21
+PIECE = 1 << 19
 WHITE_SPACE = b" \t\n\x0b\f\r"
 
 
