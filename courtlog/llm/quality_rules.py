@@ -138,7 +138,8 @@ def keep_clean_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``n_chars``, where there is such a column, is counted again.
     """
-    clean = apply_quality_rules(docs, text).where("kept").withColumn(text, F.col("clean_text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+    new = {text: F.col("clean_text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length(F.col(f"`{text}`")).cast(docs.schema["n_chars"].dataType))
-    return clean.select(*[F.col(f"`{c}`") for c in docs.columns])
+        new["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
+    return apply_quality_rules(rows).where("kept").select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
