@@ -117,32 +117,30 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
         "conversation", "call_id", F.col("answer.turn").alias("turn"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("string").alias("arguments"), "answer", F.lit("no call").alias("status"))
     rows = linked.unionByName(alone).select("*", F.col("answer.turn").alias("result_turn"), F.col("answer.text").alias("result")).drop("answer")
-    checked = stored(rows.mapInArrow(_checked(schemas), LINKED), "tool-calls")
-    return _placed(checked)
+    checked = stored(rows.mapInArrow(_checked(schemas), LINKED).withColumn("row_no", F.monotonically_increasing_id()), "tool-calls")
+    return _placed(checked).drop("row_no")
 
 
 def _placed(calls: DataFrame) -> DataFrame:
     """Add ``place``: after whatever a call uses, else as in the log."""
-    waiting = calls.where("size(uses) > 0 AND status != 'repeated'").select("conversation", "call_id", "turn", F.explode("uses").alias("used")) \
-        .join(calls.where("status != 'repeated'").select("conversation", F.col("call_id").alias("used")), ["conversation", "used"])
-    waiting = stored(waiting, "uses")
-    users = waiting.select("conversation", "call_id").distinct()
-    done = calls.where("call_id IS NOT NULL AND status != 'repeated'").join(users, ["conversation", "call_id"], "left_anti") \
-        .select("conversation", "call_id", F.col("turn").alias("after"), F.lit(0).alias("depth"))
-    found = done
+    counted = calls.where("status != 'repeated'")
+    named = counted.select("conversation", F.col("call_id").alias("used"), F.col("row_no").alias("used_row"))
+    waiting = stored(counted.select("conversation", "row_no", "turn", F.explode("uses").alias("used")).join(named, ["conversation", "used"])
+                     .select("row_no", "turn", "used_row"), "uses")
+    users = waiting.select("row_no").distinct()
+    found = counted.join(users, "row_no", "left_anti").select("row_no", F.col("turn").alias("after"), F.lit(0).alias("depth"))
     while not waiting.isEmpty():
-        ready = waiting.join(found.select("conversation", F.col("call_id").alias("used"), F.struct("after", "depth").alias("last")), ["conversation", "used"], "left") \
-            .groupBy("conversation", "call_id").agg(F.first("turn").alias("turn"), F.max("last").alias("last"), F.count_if(F.col("last").isNull()).alias("open")) \
+        ready = waiting.join(found.select(F.col("row_no").alias("used_row"), F.struct("after", "depth").alias("last")), "used_row", "left") \
+            .groupBy("row_no").agg(F.first("turn").alias("turn"), F.max("last").alias("last"), F.count_if(F.col("last").isNull()).alias("open")) \
             .where("open = 0")
-        new = stored(ready.select("conversation", "call_id", F.greatest("turn", "last.after").alias("after"),
+        new = stored(ready.select("row_no", F.greatest("turn", "last.after").alias("after"),
                                   F.when(F.col("last.after") >= F.col("turn"), F.col("last.depth") + 1).otherwise(0).alias("depth")), "placed")
         if new.isEmpty():
             break
         found = found.unionByName(new)
-        waiting = stored(waiting.join(new.select("conversation", "call_id"), ["conversation", "call_id"], "left_anti"), "uses")
-    places = found.where("depth > 0 OR after IS NOT NULL").join(users, ["conversation", "call_id"], "left_semi")
-    placed = calls.join(places, ["conversation", "call_id"], "left").join(
-        users.withColumn("uses_any", F.lit(True)), ["conversation", "call_id"], "left")
+        waiting = stored(waiting.join(new.select("row_no"), "row_no", "left_anti"), "uses")
+    places = found.join(users, "row_no", "left_semi")
+    placed = calls.join(places, "row_no", "left").join(users.withColumn("uses_any", F.lit(True)), "row_no", "left")
     own = F.struct(F.coalesce("after", "turn").alias("after"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "position")
-    circle = F.col("uses_any").isNotNull() & F.col("after").isNull() & (F.col("status") != "repeated")
+    circle = F.col("uses_any").isNotNull() & F.col("depth").isNull()
     return placed.withColumn("place", F.when(~circle, own)).drop("after", "depth", "uses_any")
