@@ -7,6 +7,7 @@ output; Spark's committer marks a finished folder with ``_SUCCESS``.
     python -m courtlog.jobs ingest      --tables DIR --out DIR
     python -m courtlog.jobs load-files  --tables DIR --out DIR
     python -m courtlog.jobs season      --tables DIR --out DIR
+    python -m courtlog.jobs season-from-files --tables DIR --out DIR
     python -m courtlog.jobs clean       --tables DIR --out DIR
     python -m courtlog.jobs best-period --tables DIR --out DIR
     python -m courtlog.jobs top-scorer  --tables DIR --out DIR
@@ -92,6 +93,29 @@ def season(spark: SparkSession, folder: str, out: str) -> None:
         write_table(plan(log), os.path.join(out, name))
 
 
+def answer_files(spark: SparkSession, path: str, out: str, arrivals: DataFrame | None = None, by_source: bool = False) -> DataFrame:
+    """Answer the season's six questions from a folder of feed text files.
+
+    Writes the parsed lines and rejects to ``out/lines``, the log to
+    ``out/event_log`` and the answers as tab-separated text to ``out/answers``;
+    returns the answers. ``arrivals`` tells when each file arrived, by default
+    when it was last written.
+    """
+    lines = feed_folder.parse_feed_folder(spark, path, os.path.join(out, "lines"), by_source)
+    log_path = os.path.join(out, "event_log")
+    write_table(feed_folder.log_of_files(lines, arrivals or feed_folder.file_times(spark, path)), log_path)
+    answers = analyses.season_answers(spark.read.parquet(log_path))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in answers.columns]
+    staged.write_lines(answers.select(F.concat_ws("\t", *fields).alias("line"), "question", "subject", "period"),
+                       os.path.join(out, "answers"), ["question", "subject", "period"])
+    return answers
+
+
+def season_from_files(spark: SparkSession, folder: str, out: str) -> None:
+    """The season's six answers from a folder of feed files, as text in ``out/answers``."""
+    answer_files(spark, folder, out)
+
+
 def clean(spark: SparkSession, folder: str, out: str) -> None:
     """Cleaned event table to ``out/clean_events``, flagged rows to ``out/quarantine``."""
     game_events = tables.read_game_events(spark, folder)
@@ -165,6 +189,7 @@ JOBS = {
     "ingest": ingest,
     "load-files": load_files,
     "season": season,
+    "season-from-files": season_from_files,
     "clean": clean,
     "best-period": best_period,
     "top-scorer": top_scorer,
@@ -179,7 +204,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="courtlog.jobs", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=[*JOBS, "report"])
     parser.add_argument("name", nargs="?", help="report name, for the report job")
-    parser.add_argument("--tables", required=True, help="folder of the stored tables; for load-files, of the feed files")
+    parser.add_argument("--tables", required=True, help="folder of the stored tables; for load-files and season-from-files, of the feed files")
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)

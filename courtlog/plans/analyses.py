@@ -13,6 +13,8 @@ current feed log) and returns a lazy DataFrame; the caller chooses the action.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,6 +147,28 @@ def losses_per_team(events: DataFrame, text_order: bool = False) -> DataFrame:
     return outcomes.groupBy("loser").agg(F.count(F.lit(1)).alias("losses"))
 
 
+def season_answers(log: DataFrame) -> DataFrame:
+    """The answers to all six season questions in one table: question, subject, period and value.
+
+    The subject is a team or player, the period a quarter; both are NULL where
+    a question has none.
+    """
+    def answer(question: str, found: DataFrame, value: str, subject: str | None = None, period: str | None = None) -> DataFrame:
+        return found.select(
+            F.lit(question).alias("question"), (F.col(subject) if subject else F.lit(None)).cast("string").alias("subject"),
+            (F.col(period) if period else F.lit(None)).cast("int").alias("period"), F.col(value).cast("double").alias("value"))
+
+    answers = [
+        answer("best_period", best_period_per_team(log), "points", "team", "period"),
+        answer("top_scorer", top_scorer(log), "total_points", "player_name"),
+        answer("top_teams", top_teams(log), "total_score", "team_name"),
+        answer("period_average", avg_points_per_period(log), "average_score", period="quarter"),
+        answer("high_scorers", high_scorer_share(log), "percentage"),
+        answer("losses", losses_per_team(log), "losses", "loser"),
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
 # --- SQL statements of the same results, for DuckDB ---------------------------------
 
 def sql_team_totals(src: str) -> str:

@@ -215,6 +215,7 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
         *SCORE_ORDER,
         F.col("player1_team_nickname").alias("_team"),
         acting_side.alias("_acting"),
+        F.contains(F.concat_ws(" ", "homedescription", "visitordescription"), F.lit("Free Throw")).alias("_free"),
         v.alias("_v"),
         h.alias("_h"),
     )
@@ -222,25 +223,28 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
         "game_id",
         *SCORE_ORDER,
         F.when(F.col("_acting").isNotNull(), F.col("_team")).alias("_team"),
+        "_free",
         F.last("_acting", ignorenulls=True).over(upto).alias("side"),
         F.coalesce(F.last("_v", ignorenulls=True).over(upto), F.lit(0)).alias("_vs"),
         F.coalesce(F.last("_h", ignorenulls=True).over(upto), F.lit(0)).alias("_hs"),
     ).where(F.col("side").isNotNull())
     pw = Window.partitionBy("game_id").orderBy(*SCORE_ORDER)
-    boundary = F.coalesce(
-        (F.lag("side").over(pw) != F.col("side")) | (F.lag("period").over(pw) != F.col("period")),
-        F.lit(True),
-    )
-    stepped = filled.select(
+    gained = filled.select(
         "*",
         (F.col("_vs") - F.lag("_vs", 1, 0).over(pw)).alias("_dv"),
         (F.col("_hs") - F.lag("_hs", 1, 0).over(pw)).alias("_dh"),
-        boundary.cast("int").alias("_new"),
-    ).withColumn("possession", F.sum("_new").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
+    ).withColumn("_scored", F.when(F.col("side") == "visitor", F.col("_dv")).otherwise(F.col("_dh")) > 0)
+    boundary = F.coalesce(
+        (F.lag("side").over(pw) != F.col("side")) | (F.lag("period").over(pw) != F.col("period"))
+        | (F.lag("_scored").over(pw) & ~F.col("_free")),
+        F.lit(True),
+    )
+    side_team = F.mode("_team").over(Window.partitionBy("game_id", "side"))
+    stepped = gained.select("*", boundary.cast("int").alias("_new"), side_team.alias("_side_team")).withColumn("possession", F.sum("_new").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
     return stepped.groupBy("game_id", "possession").agg(
         F.first("period").alias("period"),
         F.first("side").alias("side"),
-        F.max("_team").alias("team"),
+        F.first("_side_team").alias("team"),
         F.min("eventnum").alias("start_eventnum"),
         F.max("eventnum").alias("end_eventnum"),
         F.count(F.lit(1)).alias("plays"),

@@ -15,10 +15,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtlog.plans import analyses, approx, boxscore, calendar, events, flow, games, models, players, ratings, season, staged
 from courtlog.session import checkpoint_dir
-from courtlog.sources import event_table, feed, tables
+from courtlog.sources import event_store, event_table, feed, tables
 from courtlog.streaming import feed_stream
 
 
@@ -330,7 +331,10 @@ def incomplete_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    return staged.result_text_report(_log(spark, folder))
+    """The best quarters and the top scorer as sentences, both from one parse of the feed."""
+    path = _scratch(spark, "event-log")
+    _log(spark, folder).write.parquet(path)
+    return staged.result_text_report(spark.read.parquet(path))
 
 
 def high_scorer_share_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,6 +383,17 @@ def merge_feed_into_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def merge_feed_by_game_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events by game day and merge the feed into them: per day, what came new or changed and whether it was rewritten."""
+    root, table = _scratch(spark, "event-store"), f"courtlog.events_by_day_{uuid.uuid4().hex}"
+    schedule = tables.read_table(spark, folder, "game_schedule")
+    spark.sql("CREATE DATABASE IF NOT EXISTS courtlog")
+    event_store.create_event_store(spark, table, tables.read_game_events(spark, folder), schedule, root)
+    merged = event_store.merge_by_day(spark, table, _log(spark, folder), schedule, root)
+    day = F.when(F.col("game_day") != event_store.NO_DAY, F.col("game_day")).cast("date")
+    return merged.select(day.alias("game_date"), "games", "events", "new_events", "changed_events", "rewritten")
+
+
 # --- live feed streams -----------------------------------------------------------------
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:

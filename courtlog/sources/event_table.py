@@ -79,7 +79,7 @@ def parsed_load(lines: DataFrame, source_files: list[str] | None = None) -> Data
     """Parsed unique lines of the chosen files (all files when None)."""
     if source_files is not None:
         lines = lines.where(F.col("source_file").isin(*source_files))
-    return feed.parse_lines(feed.unique_lines(lines))
+    return feed.unique_lines(feed.parse_lines(lines))
 
 
 def load_events_append(
@@ -169,14 +169,12 @@ _ALL = ", ".join(EVENT_NAMES)
 # Spark orders structs field by field with NULL lowest; the same order, descending.
 _OTHERS_DESC = ", ".join(f"{n} DESC NULLS LAST" for n in EVENT_NAMES if n not in ("game_id", "eventnum"))
 
+KEPT_EVENTS_SQL = f"""SELECT {_ALL} FROM (SELECT DISTINCT {_ALL} FROM game_events)
+WHERE eventid IS NOT NULL AND eventnum IS NOT NULL AND period IS NOT NULL AND game_id IS NOT NULL AND game_id <> ''
+QUALIFY row_number() OVER (PARTITION BY game_id, eventnum ORDER BY {_OTHERS_DESC}) = 1"""
+
 MERGE_FEED_INTO_EVENTS_SQL = feed.FEED_LOG_CTE + f""",
-target AS (
-  SELECT DISTINCT {_ALL} FROM game_events
-  WHERE eventid IS NOT NULL AND eventnum IS NOT NULL AND period IS NOT NULL AND game_id IS NOT NULL AND game_id <> ''
-), kept AS (
-  SELECT {_ALL} FROM target
-  QUALIFY row_number() OVER (PARTITION BY game_id, eventnum ORDER BY {_OTHERS_DESC}) = 1
-)
+kept AS ({KEPT_EVENTS_SQL})
 SELECT {_ALL}, 'table' AS origin FROM kept
 WHERE (game_id, eventnum) NOT IN (SELECT (game_id, eventnum) FROM feed_log)
 UNION ALL

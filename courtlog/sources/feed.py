@@ -32,8 +32,6 @@ from courtlog.sources.schema import EVENT_COLUMNS, EVENT_FIELD_COUNT, EVENT_NAME
 # or any run of non-commas. A comma is appended to the line first, so the
 # matches tile the whole line and the number of matches is the field count.
 FIELD_PATTERN = r'("[^"]*(?:""[^"]*)*"|[^,]*),'
-# An integer field, optionally printed with a trailing ".0".
-INT_FIELD_PATTERN = r"^-?[0-9]+(\.0)?$"
 
 EVENT_KINDS = ("blank", "header", "event", "field_count", "bad_key")
 REJECT_KINDS = ("field_count", "bad_key")
@@ -54,8 +52,7 @@ _DIGITS = tuple("0123456789")
 def _int_field(text: Column) -> Column:
     """Integer value of a cleaned field, which may end in ".0"; NULL if not an integer.
 
-    Accepts exactly an optional minus and digits (the rule of
-    ``INT_FIELD_PATTERN``): ``try_cast`` does the parsing, and checking the
+    Accepts exactly an optional minus and digits: ``try_cast`` does the parsing, and checking the
     first and last characters rejects the leading '+' and surrounding
     whitespace that a cast would otherwise let through. No regular
     expression runs per field.
@@ -164,7 +161,7 @@ def event_versions(lines: DataFrame) -> DataFrame:
     versions (distinct deliveries), first and last arrival, and whether the
     parsed field values differ between versions.
     """
-    events = accepted_events(unique_lines(lines))
+    events = unique_lines(accepted_events(lines))
     # min and max of the whole parsed row differ exactly when versions differ;
     # struct comparison treats NULL fields as equal to each other.
     content = F.struct(*[F.col(n) for n in EVENT_NAMES])

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtlog.operators import latest_rows
 from courtlog.sources.feed import split_fields, typed_fields
 from courtlog.sources.schema import EVENT_NAMES
 
@@ -50,7 +51,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_by_header(lines: DataFrame) -> DataFrame:
-    """source_file, line, ``kind`` and the 27 typed event columns of every line.
+    """source_file, line, its place in the file, ``kind`` and the 27 typed event columns of every line.
 
     kind is ``event``, ``blank``, ``header`` (the header or a copy of it) or a
     reason to reject the line: ``no_header`` (its file has none),
@@ -72,15 +73,37 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     )
     # The generator keeps a caller's filter on ``kind`` from repeating the parsing below it.
     classified = split.select("*", F.explode(F.array(kind)).alias("kind"))
-    return classified.select("source_file", "line", "kind", *[typed[name].alias(name) for name in EVENT_NAMES])
+    return classified.select("source_file", "line", "split_start", "split_row", "kind", *[typed[name].alias(name) for name in EVENT_NAMES])
 
 
-def load_feed_folder(spark: SparkSession, path: str, out: str, by_source: bool = False) -> DataFrame:
-    """Load every feed file under ``path``; return all versions of all events with their file.
+def parse_feed_folder(spark: SparkSession, path: str, out: str, by_source: bool = False) -> DataFrame:
+    """Parse every feed file under ``path`` into the new folder ``out``; return all event lines with their places.
 
-    The new folder ``out`` gets one sub-folder per kind: ``kind=event`` and,
-    for each reason, the rejected lines with their file.
+    ``out`` gets one sub-folder per kind: ``kind=event`` and, for each reason,
+    the rejected lines with their file.
     """
     parsed = parse_by_header(read_text_lines(spark, path, by_source)).where("kind NOT IN ('blank', 'header')")
     parsed.withColumn("line", F.expr("if(kind = 'event', NULL, line)")).write.partitionBy("kind").parquet(out)
-    return spark.read.schema(parsed.schema).parquet(out).where("kind = 'event'").select("source_file", *EVENT_NAMES)
+    return spark.read.schema(parsed.schema).parquet(out).where("kind = 'event'")
+
+
+def load_feed_folder(spark: SparkSession, path: str, out: str, by_source: bool = False) -> DataFrame:
+    """Load every feed file under ``path``; return all versions of all events with their file. ``out`` is that of ``parse_feed_folder``."""
+    return parse_feed_folder(spark, path, out, by_source).select("source_file", *EVENT_NAMES)
+
+
+def log_of_files(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per (game_id, eventnum): its last line in the file that arrived last.
+
+    ``events`` is what ``parse_feed_folder`` returns, ``arrivals`` has a row
+    (source_file, arrived_at) per file; of files that arrived at once, the one
+    with the greater name counts.
+    """
+    placed = events.join(arrivals.select("source_file", "arrived_at"), "source_file")
+    return latest_rows(placed, ["game_id", "eventnum"], ["arrived_at", "source_file", "split_start", "split_row"]).select(*EVENT_NAMES)
+
+
+def file_times(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, arrived_at) of the files under ``path``, by their modification times; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(F.col("path").alias("source_file"), F.col("modificationTime").alias("arrived_at"))

@@ -15,6 +15,7 @@ from rows import events_df
 from courtlog.functions import loose_points, score_parts, strict_points
 from courtlog.operators import top_k_with_ties
 from courtlog.plans import analyses, events, flow, games, players, staged
+from courtlog.streaming import feed_stream
 
 COLUMNS = ("eventid", "eventnum", "game_id", "period", "pctimestring", "player1_id", "player1_name",
            "player1_team_nickname", "player2_id", "player2_team_nickname", "player3_id",
@@ -190,3 +191,25 @@ def test_subtotal_lines_are_sorted_by_key_bytes(spark, scratch_dir):
     rows = spark.createDataFrame([("A_1\t5",), ("A B_1\t7",), ("A_2\t1",)], "line string").coalesce(1)
     staged.write_lines(rows, f"{scratch_dir}/lines", ["line"])
     assert [r.value for r in spark.read.text(f"{scratch_dir}/lines").collect()] == ["A B_1\t7", "A_1\t5", "A_2\t1"]
+
+
+def test_a_made_basket_ends_a_possession_but_its_free_throw_belongs_to_it(spark):
+    play = lambda i, side, text, team, score=None: {"game_id": "g", "period": 1, "eventid": i, "eventnum": i, f"{side}description": text, "player1_team_nickname": team, "score": score}
+    log = events_df(spark, [
+        play(1, "home", "A Layup (2 PTS)", "Home", "0 - 2"), play(2, "home", "A Free Throw 1 of 1 (3 PTS)", "Home", "0 - 3"),
+        play(3, "home", "B Dunk (2 PTS)", "Home", "0 - 5"), play(4, "visitor", "MISS C Layup", None), play(5, "home", "B REBOUND", "Home"),
+        play(6, "visitor", "C Layup (2 PTS)", "Guests", "2 - 5")])
+    found = flow.possession_segmentation(log).orderBy("possession").collect()
+    assert [(r.team, r.plays, r.points) for r in found] == [("Home", 2, 3), ("Home", 1, 2), ("Guests", 1, 0), ("Home", 1, 0), ("Guests", 1, 2)]
+
+
+def test_late_alerts_do_not_depend_on_the_time_zone(spark):
+    """Seven hours pass between the two lines, also where clocks change in that night."""
+    rows = [("a", 1, "event", "g", 1, "2026-03-08 00:30:00"), ("a", 2, "event", "g", 2, "2026-03-08 07:30:00")]
+    archive = spark.createDataFrame(rows, "source_file string, line_no long, kind string, game_id string, eventnum int, at string").selectExpr("*", "cast(at AS timestamp_ntz) AS received_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r.delay_seconds for r in feed_stream.late_alerts(archive).collect()] == [7 * 3600]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

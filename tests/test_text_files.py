@@ -52,3 +52,19 @@ def test_files_load_by_their_own_headers(spark, scratch_dir):
     rejects = {tuple(r) for r in loaded.where("kind <> 'event'").select("line", "kind").collect()}
     assert rejects == {("export of today", "field_count"), ("G1,2 - 3,2,11.0", "field_count"),
                        ("G1,,x,12,wet", "bad_key"), ("G2,1,2,3", "no_header")}
+
+
+def test_the_season_is_answered_from_the_files_that_arrived_last(spark, scratch_dir):
+    shot = lambda num, points, score: event_line(eventid=str(num), eventnum=str(num), game_id="G", period="1", pctimestring="0:00", score=score, player1_id="7",
+                                                 player1_name="Ann", player1_team_nickname="Hens", homedescription=f"Ann Layup ({points} PTS)")
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    for name, lines in {"first.csv": [HEADER, shot(1, 2, "0 - 2"), shot(2, 41, "0 - 41")], "fix.csv": [HEADER, shot(2, 9, "0 - 9"), shot(2, 44, "0 - 44")]}.items():
+        with open(os.path.join(scratch_dir, "in", name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines))
+    for name, second in {"first.csv": 1000, "fix.csv": 2000}.items():
+        os.utime(os.path.join(scratch_dir, "in", name), (second, second))
+    out = os.path.join(scratch_dir, "out")
+    jobs.season_from_files(spark, os.path.join(scratch_dir, "in"), out)
+    lines = {tuple(r.value.split("\t")) for r in spark.read.text(os.path.join(out, "answers")).collect()}
+    assert ("top_scorer", "Ann", "", "44.0") in lines and ("high_scorers", "", "", "100.0") in lines
+    assert spark.read.parquet(os.path.join(out, "event_log")).count() == 2
