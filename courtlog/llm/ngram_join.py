@@ -34,6 +34,7 @@ CHUNK_SHINGLES = 1 << 18
 CHUNK_DOCS = 60_000
 BLOCK = 512
 FRAGMENT_COLUMNS = 4096
+FILTER_PLACES = 67_108_859  # a prime below 2^26
 
 INDEX = "fragment int, chunk long, marks binary, owners binary, docs binary"
 SHARED = "chunk long, marks binary, counts binary, owners binary, docs binary"
@@ -48,7 +49,7 @@ def _needed(n: np.ndarray, percent: int) -> np.ndarray:
 
 def _expected(n: np.ndarray, percent: int) -> np.ndarray:
     """How many shingles two linked sets must have in common among their smallest ones, if both have n or more."""
-    return np.minimum(_needed(n, percent), n // 4 + 1)
+    return np.minimum(_needed(n, percent), n // 2 + 1)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -142,18 +143,17 @@ def _candidates(percent: int):
     return run
 
 
-def _whole_sets(size: int):
-    """The nodes and whole shingle sets of texts, for rows (node, text, place)."""
+def _whole_sets(size: int, broadcast):
+    """(node, shingles) of the texts whose keys the filter lets pass."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowed = broadcast.value
         for batch in batches:
-            nodes = batch.column(0).to_pylist()
-            for first, content, offsets in text_slices(batch.column(1)):
+            place = batch.column(0).to_numpy() % FILTER_PLACES
+            texts = batch.column(1).filter(pa.array((allowed[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            for _, content, offsets in text_slices(texts):
                 sets = shingle_sets(*word_hashes(content, offsets), size)
-                kept = [i for i, own in enumerate(sets) if _node(own) == nodes[first + i]]  # a key can have several texts
-                rows = pa.array([first + i for i in kept], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(2).take(rows), pa.array([sets[i].tobytes() for i in kept], pa.binary())],
-                    names=["node", "place", "shingles"])
+                    [pa.array([_node(own) for own in sets], pa.int64()), pa.array([own.tobytes() for own in sets], pa.binary())], names=["node", "shingles"])
     return run
 
 
@@ -253,11 +253,17 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
     members = grouped.join(grouped.groupBy("root").agg(F.count(F.lit(1)).alias("members")), "root")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     place = F.struct(F.col("root").alias("group"), "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    wanted = texts.join(members.select(F.col("first").alias("id"), "node", place.alias("place")), "id").select("node", "text", "place")
-    kind = wanted.schema["place"].dataType.simpleString()
-    whole = wanted.mapInArrow(_whole_sets(size), f"node long, place {kind}, shingles binary")
+    # One bit per hashed key, 8 MB whatever the data: sets of other documents are not made or moved.
+    bit = F.pmod(F.col("first"), F.lit(FILTER_PLACES))
+    allowed = np.zeros(1 << 23, np.uint8)
+    for row in grouped.select(F.shiftright(bit, 15).alias("part"), bit.bitwiseAND(F.lit(32767)).alias("bit")) \
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        allowed[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
+    whole = texts.where("id IS NOT NULL").mapInArrow(_whole_sets(size, spark.sparkContext.broadcast(allowed)), "node long, shingles binary")
+    # A sort-merge join at every size: the plan, and what it moves per document, stay the same as the data grow.
+    placed_sets = whole.hint("merge").join(members.select("node", place.alias("place")), "node")
     bundles = max(1, grouped.count() // BLOCK)
-    cells = whole.select("node", "place.*", "shingles").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    cells = placed_sets.select("node", "place.*", "shingles").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "node", "group", "copies", "shingles",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(bundles)))
         .otherwise(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))).alias("unit"),
