@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.plans import analyses, approx, boxscore, calendar, events, flow, games, models, players, ratings, season, staged
+from courtlog.plans import analyses, approx, boxscore, calendar, events, flow, games, models, players, ratings, rosters, season, staged
 from courtlog.session import checkpoint_dir
 from courtlog.sources import event_store, event_table, feed, tables
 from courtlog.streaming import feed_stream
@@ -447,3 +447,17 @@ def skipped_lines_per_run(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected feed line (once per file and line number) with its reason."""
     return feed.rejected_lines(tables.read_event_lines(spark, folder))
+
+
+# --- who played ------------------------------------------------------------------------
+
+def similar_player_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names that differ by one or two characters."""
+    return rosters.similar_player_names(tables.read_game_events(spark, folder))
+
+
+def active_players_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated players seen in the last 1, 7 and 28 days, from saved daily sketches."""
+    path = _scratch(spark, "player-sketches")
+    rosters.daily_player_sketches(tables.read_game_events(spark, folder), tables.read_table(spark, folder, "game_schedule")).write.parquet(path)
+    return rosters.active_players(spark.read.parquet(path))
