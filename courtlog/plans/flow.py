@@ -185,6 +185,18 @@ def comeback_wins(events: DataFrame, deficit: int = 15) -> DataFrame:
 DEFENSIVE_MARKERS = ("BLOCK", "STEAL", "P.FOUL", "S.FOUL", "Foul", "SUB:", "Timeout", "Jump Ball")
 
 
+def acting_side() -> Column:
+    """The side whose play with the ball an event is; NULL for dead-ball events and those of both sides."""
+    def with_ball(text: str) -> Column:
+        defensive = F.lit(False)
+        for marker in DEFENSIVE_MARKERS:
+            defensive = defensive | F.col(text).contains(marker)
+        return F.coalesce(present(text) & ~defensive, F.lit(False))
+
+    home, visitor = with_ball("homedescription"), with_ball("visitordescription")
+    return F.when(visitor & ~home, "visitor").when(home & ~visitor, "home")
+
+
 def possession_segmentation(events: DataFrame) -> DataFrame:
     """Split each game into team possessions.
 
@@ -198,15 +210,6 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
     Output: game_id, period, possession (1, 2, ... per game), team, side,
     start_eventnum, end_eventnum, plays, points.
     """
-    def with_ball(text: str) -> Column:
-        """True if a side's own text is a play made with the ball."""
-        defensive = F.lit(False)
-        for marker in DEFENSIVE_MARKERS:
-            defensive = defensive | F.col(text).contains(marker)
-        return F.coalesce(present(text) & ~defensive, F.lit(False))
-
-    home, visitor = with_ball("homedescription"), with_ball("visitordescription")
-    acting_side = F.when(visitor & ~home, "visitor").when(home & ~visitor, "home")
     v, h = score_parts("score")
     w = Window.partitionBy("game_id").orderBy(*SCORE_ORDER)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -214,7 +217,7 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
         "game_id",
         *SCORE_ORDER,
         F.col("player1_team_nickname").alias("_team"),
-        acting_side.alias("_acting"),
+        acting_side().alias("_acting"),
         F.contains(F.concat_ws(" ", "homedescription", "visitordescription"), F.lit("Free Throw")).alias("_free"),
         v.alias("_v"),
         h.alias("_h"),

@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlog.plans import analyses, approx, boxscore, calendar, events, flow, games, models, players, ratings, rosters, season, staged
+from courtlog.plans import analyses, approx, boxscore, build_ups, calendar, changelog, events, flow, games, intervals, models, players, ratings, rosters, season, staged, stints
 from courtlog.session import checkpoint_dir
 from courtlog.sources import event_store, event_table, feed, tables
 from courtlog.streaming import feed_stream
@@ -461,3 +461,35 @@ def active_players_by_day(spark: SparkSession, folder: str) -> DataFrame:
     path = _scratch(spark, "player-sketches")
     rosters.daily_player_sketches(tables.read_game_events(spark, folder), tables.read_table(spark, folder, "game_schedule")).write.parquet(path)
     return rosters.active_players(spark.read.parquet(path))
+
+
+def player_stints(spark: SparkSession, folder: str) -> DataFrame:
+    """When each player was on the floor, with both teams' points meanwhile (feed log, parsed once)."""
+    path = _scratch(spark, "event-log")
+    _log(spark, folder).write.parquet(path)
+    return stints.player_stints(spark.read.parquet(path))
+
+
+# --- how points came about ---------------------------------------------------------------
+
+def basket_build_ups(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets after a steal or a rebound of the team's own miss."""
+    return build_ups.basket_build_ups(_distinct_events(spark, folder))
+
+
+def team_average_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Average points per game of each team with a 95% confidence interval."""
+    return intervals.team_average_intervals(_events(spark, folder))
+
+
+def player_totals_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feed delivery changed in the players' season totals.
+
+    Appends the changes to the table ``player_total_changes`` and writes the
+    totals that follow from them to ``player_totals``, in a folder of this run.
+    """
+    base = _scratch(spark, "player-totals")
+    changelog.player_totals_changes(tables.read_event_lines(spark, folder)).write.mode("append").parquet(f"{base}/player_total_changes")
+    changes = spark.read.parquet(f"{base}/player_total_changes")
+    changelog.season_totals(changes).write.parquet(f"{base}/player_totals")
+    return changes
