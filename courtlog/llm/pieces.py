@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 OTHER, LETTER, NUMBER, SPACE, SPECIAL = range(5)
 # Unicode's White_Space characters.
@@ -28,13 +29,26 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @lru_cache(maxsize=1)
 def character_kinds() -> np.ndarray:
-    """The kind of every code point, from the Unicode categories L* and N* and the white space."""
+    """The kind of every code point, from the Unicode categories L* and N* and the white space.
+
+    The tokenizer can know newer letters than Python's table, so it is asked
+    for the kinds of characters that Python holds for unassigned.
+    """
     kinds = np.full(0x110000, OTHER, np.uint8)
+    unassigned = []
     for code in range(0x110000):
-        category = unicodedata.category(chr(code))[0]
-        if category in "LN":
-            kinds[code] = LETTER if category == "L" else NUMBER
+        category = unicodedata.category(chr(code))
+        if category[0] in "LN":
+            kinds[code] = LETTER if category[0] == "L" else NUMBER
+        elif category == "Cn" and code < 0x40000:  # no characters are planned from there on
+            unassigned.append(code)
     kinds[WHITE_SPACE] = SPACE
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    # Each piece of these characters is a run of one kind, which joins a letter, a digit or neither.
+    for _, (first, end) in cut("".join(map(chr, unassigned))):
+        for kind, known in ((LETTER, "a"), (NUMBER, "1")):
+            if len(cut(known + chr(unassigned[first]))) == 1:
+                kinds[unassigned[first:end]] = kind
     return kinds
 
 
