@@ -1,23 +1,26 @@
 """Team strength from final results: least-squares ratings, random-walk scores, regression.
 
-The heavy part -- reading every event, reducing it to final scores, and
-summing the game graph -- runs on Spark. What is left is a system whose size
-is the number of teams squared (a league has a few dozen teams), which is
-solved on the driver after an explicit size check. Nothing whose size grows
-with the number of events or games is collected.
+Spark reads every event, reduces it to final scores and sums the graph of who
+played whom into a stored table of one row per pair of teams. A league of up to
+``DRIVER_TEAMS`` teams is then solved at once on the driver. For more teams the
+same system is solved on Spark, step by step over the stored pairs, and only
+single numbers reach the driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtlog.plans import games
+from courtlog.session import checkpoint_dir
 
-# Upper bound on teams for the driver-side solve: the matrices are teams x teams.
-MAX_TEAMS = 5000
+# Up to so many teams, the teams x teams system is solved on the driver.
+DRIVER_TEAMS = 1000
 
 
 def decided_games(events: DataFrame, drop_draws: bool = False) -> DataFrame:
@@ -34,33 +37,25 @@ def decided_games(events: DataFrame, drop_draws: bool = False) -> DataFrame:
     return finals
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_TEAMS * MAX_TEAMS + 1).collect()
-    if len(rows) > MAX_TEAMS * MAX_TEAMS:
-        raise ValueError(f"{what}: more than {MAX_TEAMS} teams; too large for a driver-side solve")
-    return rows
-
+def _stored(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to a table of its own and read back, so that later steps don't repeat its work."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/courtlog-ratings-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
-def _team_games(finals: DataFrame) -> DataFrame:
-    return (
-        finals.select(F.explode(F.array("visitor_team", "home_team")).alias("team"))
-        .groupBy("team")
-        .agg(F.count(F.lit(1)).alias("games"))
-    )
 
-
-def massey_team_ratings(spark: SparkSession, events: DataFrame) -> DataFrame:
+def massey_team_ratings(spark: SparkSession, events: DataFrame, driver_teams: int = DRIVER_TEAMS) -> DataFrame:
     """Ratings r minimising sum over games of (r[home] - r[visitor] - home margin)^2.
 
     Each connected group of teams has ratings summing to 0, which makes the
     minimiser unique. Spark sums the normal equations per (team, team) and
-    per team; the driver solves the small system.
+    per team. Returns team, rating and games.
     """
     finals = decided_games(events)
     margin = (F.col("home_points") - F.col("visitor_points")).cast("double")
     # Each game adds +1 on both diagonal cells and -1 on the two off-diagonal
     # cells of the normal matrix, and +/- margin to the right-hand side.
-    cells = finals.select(
+    cells = _stored(spark, finals.select(
         F.inline(
             F.array(
                 F.struct(F.col("home_team").alias("a"), F.col("home_team").alias("b"), F.lit(1.0).alias("m"), margin.alias("y")),
@@ -69,88 +64,99 @@ def massey_team_ratings(spark: SparkSession, events: DataFrame) -> DataFrame:
                 F.struct(F.col("visitor_team").alias("a"), F.col("home_team").alias("b"), F.lit(-1.0).alias("m"), F.lit(0.0).alias("y")),
             )
         )
-    ).groupBy("a", "b").agg(F.sum("m").alias("m"), F.sum("y").alias("y"))
-    rows = _collect_bounded(cells, "massey_team_ratings")
-    teams = sorted({r["a"] for r in rows})
-    index = {t: i for i, t in enumerate(teams)}
-    n = len(teams)
-    m = np.zeros((n, n))
-    y = np.zeros(n)
+    ).groupBy("a", "b").agg(F.sum("m").alias("m"), F.sum("y").alias("y")))
+    teams = cells.where("a = b").select(F.col("a").alias("team"), F.col("m").cast("long").alias("games"), "y")  # a row per team
+    solve = _ratings_on_driver if teams.count() <= driver_teams else _ratings_on_spark
+    return solve(spark, cells, teams).join(teams, "team").select("team", "rating", "games")
+
+
+def _ratings_on_driver(spark: SparkSession, cells: DataFrame, teams: DataFrame) -> DataFrame:
+    rows = cells.collect()  # at most the square of ``driver_teams``
+    names = sorted({r["a"] for r in rows})
+    index = {t: i for i, t in enumerate(names)}
+    m, y = np.zeros((len(names), len(names))), np.zeros(len(names))
     for r in rows:
         m[index[r["a"]], index[r["b"]]] += r["m"]
         y[index[r["a"]]] += r["y"]
-    ratings = np.zeros(n)
-    for group in _components(m):
-        sub = m[np.ix_(group, group)]
-        # Replace one equation by the sum-to-zero constraint of this group.
-        sub = sub.copy()
-        rhs = y[group].copy()
-        sub[-1, :] = 1.0
-        rhs[-1] = 0.0
-        ratings[group] = np.linalg.lstsq(sub, rhs, rcond=None)[0]
-    solved = spark.createDataFrame(
-        [(t, float(ratings[index[t]])) for t in teams],
-        T.StructType([T.StructField("team", T.StringType()), T.StructField("rating", T.DoubleType())]),
-    )
-    return solved.join(_team_games(finals), "team").select("team", "rating", "games")
-
-
-def _components(adjacency: np.ndarray) -> list[list[int]]:
-    n = adjacency.shape[0]
-    seen = [False] * n
-    groups = []
-    for start in range(n):
-        if seen[start]:
-            continue
-        stack, group = [start], []
-        seen[start] = True
-        while stack:
-            i = stack.pop()
-            group.append(i)
-            for j in np.nonzero(adjacency[i])[0]:
-                if not seen[j]:
-                    seen[j] = True
-                    stack.append(int(j))
-        groups.append(sorted(group))
-    return groups
-
-
-def team_strength_pagerank(spark: SparkSession, events: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+    # The shortest of all minimisers is the one whose groups sum to 0.
+    ratings = np.linalg.lstsq(m, y, rcond=None)[0] if names else y
+    return spark.createDataFrame([(t, float(ratings[i])) for t, i in index.items()], "team string, rating double")
+
+
+def _ratings_on_spark(spark: SparkSession, cells: DataFrame, teams: DataFrame, tol: float = 1e-11) -> DataFrame:
+    """Conjugate gradients on the normal equations: one join with the pairs of teams per step.
+
+    Starting from 0, every step keeps each connected group's sum at 0.
+    """
+    state = teams.select("team", F.lit(0.0).alias("rating"), F.col("y").alias("rest"), F.col("y").alias("way"))
+    left = first = state.agg(F.sum(F.col("rest") * F.col("rest"))).first()[0]
+    while left > tol * tol * first:
+        moved = cells.join(state.select(F.col("team").alias("b"), "way"), "b").groupBy(F.col("a").alias("team")).agg(F.sum(F.col("m") * F.col("way")).alias("pull"))
+        step = _stored(spark, state.join(moved, "team"))
+        length = left / step.agg(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        state = step.select("team", (F.col("rating") + length * F.col("way")).alias("rating"), (F.col("rest") - length * F.col("pull")).alias("rest"), "way")
+        before, left = left, state.agg(F.sum(F.col("rest") * F.col("rest"))).first()[0]
+        state = state.withColumn("way", F.col("rest") + left / before * F.col("way"))
+    return state.select("team", "rating")
+
+
+def team_strength_pagerank(
+    spark: SparkSession, events: DataFrame, damping: float = 0.85, tol: float = 1e-12, driver_teams: int = DRIVER_TEAMS
+) -> DataFrame:
     """Random-walk score over the graph of who beat whom (loser -> winner edges).
 
-    Edge weights are summed on Spark; the stationary vector of the small
-    teams x teams chain is found by power iteration on the driver. A team
-    with no losses jumps to a uniformly random team.
+    A team with no losses jumps to a uniformly random team. Each step of the
+    walk shrinks the distance to the stationary scores by ``damping``, so it
+    always ends; it stops when a step changes them by less than ``tol`` in all.
     """
     finals = decided_games(events, drop_draws=True)
     home_won = F.col("home_points") > F.col("visitor_points")
-    edges = finals.select(
+    edges = _stored(spark, finals.select(
         F.when(home_won, F.col("visitor_team")).otherwise(F.col("home_team")).alias("loser"),
         F.when(home_won, F.col("home_team")).otherwise(F.col("visitor_team")).alias("winner"),
-    ).groupBy("loser", "winner").agg(F.count(F.lit(1)).cast("double").alias("w"))
-    rows = _collect_bounded(edges, "team_strength_pagerank")
+    ).groupBy("loser", "winner").agg(F.count(F.lit(1)).cast("double").alias("w")))
+    losses = edges.select(F.inline(F.array(F.struct(F.col("loser").alias("team"), F.col("w")), F.struct(F.col("winner").alias("team"), F.lit(0.0).alias("w"))))) \
+        .groupBy("team").agg(F.sum("w").alias("losses"))
+    n = losses.count()
+    if n <= driver_teams:
+        return _walk_on_driver(spark, edges, damping, tol)
+    return _walk_on_spark(spark, edges, _stored(spark, losses), n, damping, tol)
+
+
+def _walk_on_driver(spark: SparkSession, edges: DataFrame, damping: float, tol: float) -> DataFrame:
+    rows = edges.collect()  # at most the square of ``driver_teams``
     teams = sorted({r["loser"] for r in rows} | {r["winner"] for r in rows})
     index = {t: i for i, t in enumerate(teams)}
     n = len(teams)
-    schema = T.StructType([T.StructField("team", T.StringType()), T.StructField("score", T.DoubleType())])
-    if n == 0:
-        return spark.createDataFrame([], schema)
     out = np.zeros((n, n))
     for r in rows:
         out[index[r["loser"]], index[r["winner"]]] += r["w"]
     totals = out.sum(axis=1)
-    trans = np.where(totals[:, None] > 0, out / np.where(totals[:, None] > 0, totals[:, None], 1.0), 1.0 / n)
-    s = np.full(n, 1.0 / n)
-    for _ in range(10_000):
-        nxt = damping * (s @ trans) + (1.0 - damping) / n
-        nxt /= nxt.sum()
-        if np.abs(nxt - s).sum() < tol:
-            s = nxt
-            break
-        s = nxt
+    trans = np.where(totals[:, None] > 0, out / np.where(totals[:, None] > 0, totals[:, None], 1.0), 1.0 / max(n, 1))
+    s, change = np.full(n, 1.0 / max(n, 1)), tol
+    while n and change >= tol:
+        moved = damping * (s @ trans) + (1.0 - damping) / n
+        moved /= moved.sum()
+        s, change = moved, np.abs(moved - s).sum()
+    schema = T.StructType([T.StructField("team", T.StringType()), T.StructField("score", T.DoubleType())])
     return spark.createDataFrame([(t, float(s[index[t]])) for t in teams], schema)
 
 
+def _walk_on_spark(spark: SparkSession, edges: DataFrame, losses: DataFrame, n: int, damping: float, tol: float) -> DataFrame:
+    def total(value: Column) -> float:
+        return scores.agg(F.coalesce(F.sum(value), F.lit(0.0))).first()[0]
+
+    scores, change = losses.withColumn("score", F.lit(1.0 / n)), tol
+    while change >= tol:
+        spread = total(F.when(F.col("losses") == 0, F.col("score"))) / n
+        followed = edges.join(scores.where("losses > 0").select(F.col("team").alias("loser"), (F.col("score") / F.col("losses")).alias("each")), "loser") \
+            .groupBy(F.col("winner").alias("team")).agg(F.sum(F.col("w") * F.col("each")).alias("gained"))
+        moved = damping * (F.coalesce("gained", F.lit(0.0)) + spread) + (1.0 - damping) / n
+        scores = _stored(spark, scores.select("team", "losses", F.col("score").alias("before")).join(followed, "team", "left").select("team", "losses", "before", moved.alias("score")))
+        change = total(F.abs(F.col("score") - F.col("before")))
+    return scores.select("team", "score")
+
+
 def final_margin_regression(events: DataFrame) -> DataFrame:
     """Ordinary least squares of the final margin on the halftime margin, over games.
 

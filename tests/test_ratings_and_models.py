@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from rows import events_df
 
 from courtlog.plans import approx, events, games, models, players, ratings, season
 from courtlog.sources import tables
@@ -64,6 +65,24 @@ def test_pagerank_is_the_stationary_vector(spark, ev, finals):
         assert got[t] == pytest.approx(s[idx[t]], abs=1e-9)
 
 
+def test_leagues_of_any_size_get_the_same_ratings(spark):
+    """Made-up results of two groups of teams that never meet; one team never loses."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for g in range(60):
+        home, visitor = rng.choice(6, 2, replace=False) + 6 * (g % 2)
+        score = (int(rng.integers(80, 99)), 120 if home == 0 else int(rng.integers(80, 99)) if visitor else 70)
+        for n, (side, team) in enumerate((("visitor", visitor), ("home", home))):
+            rows.append({"game_id": f"g{g}", "eventid": n, "eventnum": n, "period": 4, f"{side}description": "Layup (2 PTS)",
+                         "player1_team_nickname": f"t{team:02}", "score": f"{score[0]} - {score[1]}"})
+    log = events_df(spark, rows)
+    for rate, options in ((ratings.massey_team_ratings, {}), (ratings.team_strength_pagerank, {"damping": 0.3, "tol": 1e-9})):
+        small, large = ({r[0]: tuple(r)[1:] for r in rate(spark, log, driver_teams=limit, **options).collect()} for limit in (1000, 0))
+        assert len(small) == 12 and small.keys() == large.keys()
+        for team, values in small.items():
+            assert large[team] == pytest.approx(values, abs=1e-7)
+
+
 def test_regression_matches_polyfit(ev):
     rows = [r.asDict() for r in games.last_score_per_period(ev).collect()]
     per_game = defaultdict(dict)
