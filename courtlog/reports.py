@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtlog.plans import analyses, approx, boxscore, build_ups, calendar, changelog, events, flow, games, intervals, models, players, ratings, rosters, season, staged, stints
 from courtlog.session import checkpoint_dir
 from courtlog.sources import event_store, event_table, feed, tables
-from courtlog.streaming import feed_stream
+from courtlog.streaming import closed_games, feed_stream
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,6 +437,11 @@ def late_event_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return feed_stream.late_alerts(_archive(spark, folder))
 
 
+def closed_game_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's result, published once when its feed has gone quiet."""
+    return closed_games.closed_game_results(spark, _stream(spark, folder), _scratch(spark, "closed-games"))
+
+
 # --- data-quality companions ---------------------------------------------------------
 
 def skipped_lines_per_run(spark: SparkSession, folder: str) -> DataFrame:
