@@ -5,7 +5,8 @@ A seed is a fixed mask over a short run of words; positions where the mask is
 replaced. Hashes of the benchmark's runs are joined with those of the
 documents, and the words around each match are compared one by one. Together
 the masks match a passage whichever two of its words were replaced; items of 10
-to 12 words leave less room for that and have shorter masks of their own.
+to 12 words leave less room for that and have shorter masks of their own; items
+of 5 to 9 words are matched word for word, by masks without a gap.
 
 Most document hashes match nothing. A bit array of fixed size, built from the
 benchmark by Spark, goes to every task and stops them before the join. A very
@@ -25,7 +26,9 @@ from courtlog.llm.word_hashes import mixed, text_slices, word_hashes
 
 MASKS = ("1101101011", "1011011101", "1110100111", "1001101111", "1011110011")
 SHORT_MASKS = ("1111011", "11001111", "110110011", "11110101", "10101111")
-LEAST_WORDS = 10
+LEAST_WORDS = 10  # for replaced words
+EXACT_MASKS = tuple("1" * words for words in range(5, LEAST_WORDS))
+ALL_MASKS = MASKS + SHORT_MASKS + EXACT_MASKS
 WINDOW = 13
 SIDE = WINDOW - min(map(len, MASKS + SHORT_MASKS))
 FILTER_BITS = 26
@@ -46,7 +49,14 @@ def _runs(words: np.ndarray, firsts: np.ndarray, masks: Sequence[str]) -> Iterat
         yield mask, mixed(total), left >= len(mask)
 
 
-def _seeds(broadcast=None, masks: Sequence[str] = MASKS + SHORT_MASKS, blank: int = 0):
+def _needs(mask: str, lengths: np.ndarray) -> np.ndarray:
+    """Which benchmark items, by their number of words, are looked for with a mask."""
+    if mask in EXACT_MASKS:
+        return lengths == len(mask)
+    return lengths >= WINDOW if mask in MASKS else (lengths >= LEAST_WORDS) & (lengths < WINDOW)
+
+
+def _seeds(broadcast=None, masks: Sequence[str] = ALL_MASKS, blank: int = 0):
     """Seed hits of a text column: those that the filter lets pass or, without one, all that a benchmark item needs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = broadcast.value if broadcast is not None else None
@@ -61,7 +71,7 @@ def _seeds(broadcast=None, masks: Sequence[str] = MASKS + SHORT_MASKS, blank: in
                         place = seeds >> np.uint64(64 - FILTER_BITS)
                         fits = fits & ((allowed[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1)
                     else:
-                        fits = fits & (lengths >= WINDOW if mask in MASKS else (lengths >= LEAST_WORDS) & (lengths < WINDOW))
+                        fits = fits & _needs(mask, lengths)
                     at = np.flatnonzero(fits)
                     found.append((seeds[at], at))
                 seeds, at = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -88,7 +98,7 @@ def _verified(least_equal: float):
             sums = np.cumsum(np.pad(a == b, ((0, 0), (1, 0))), axis=1)
             equal = (sums[:, WINDOW:] - sums[:, :-WINDOW]).max(axis=1)
             length = np.minimum(batch.column("item_words").to_numpy(), WINDOW)
-            kept = np.flatnonzero(equal >= np.ceil(least_equal * length - 1e-9))
+            kept = np.flatnonzero(equal >= np.where(length < LEAST_WORDS, length, np.ceil(least_equal * length - 1e-9)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(kept)), batch.column("item").take(pa.array(kept)),
                 batch.column("at").take(pa.array(kept)), pa.array(equal[kept].astype(np.int64)),
@@ -112,8 +122,9 @@ def benchmark_overlaps(
     without regard to case. Returns one row per document and item:
     ``key``, ``item_key`` (both long), ``first_word`` (where the first match
     begins, from 0) and ``equal_words`` (of the best 13). NULL and empty texts
-    match nothing, nor do items of fewer than 10 words: such a short phrase
-    says nothing about where it came from. Repeated rows give one result.
+    match nothing. Items of 5 to 9 words count only word for word, and shorter
+    ones not at all: such a phrase says nothing about where it came from.
+    Repeated rows give one result.
     Passages with one or two replaced words are always found; a ``least_equal``
     below 0.77 allows more, of which some can be missed.
     """
@@ -125,7 +136,8 @@ def benchmark_overlaps(
     allowed = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in rows:
         allowed[row["part"] * 4096:(row["part"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    masks = MASKS + SHORT_MASKS if any(row["shortest"] < WINDOW for row in rows) else MASKS
+    shortest = min((row["shortest"] for row in rows), default=WINDOW)
+    masks = ALL_MASKS if shortest < LEAST_WORDS else MASKS + SHORT_MASKS if shortest < WINDOW else MASKS
     hits = docs.select(F.col(f"`{key}`").cast("long"), F.lower(F.col(f"`{text}`"))).mapInArrow(_seeds(spark.sparkContext.broadcast(allowed), masks), HITS)
     pairs = hits.drop("n_words").join(items.select(
         "seed", F.col("id").alias("item"), F.col("around").alias("item_around"), F.col("n_words").alias("item_words")), "seed")
