@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlog.llm.word_hashes import text_slices
@@ -158,17 +158,20 @@ def train_on_sample(docs: DataFrame, text: str = "text", label: str = "lang", ke
                     per_language: int = 400, characters: int = 1000, **settings) -> Network | None:
     """Train on a fixed sample of ``per_language`` texts of each language, ``characters`` of each at most.
 
-    The sample is the same in every run; None if no text has a label.
+    The sample is the same in every run: the texts whose keys have the smallest
+    hashes. Two scans find it, however many languages there are. The first one
+    counts each language's texts, so that the second only sorts a few times as
+    many as it keeps. A language of mostly repeated keys may give fewer texts,
+    but one at least. None if no text has a label.
     """
-    labelled = docs.where(F.col(f"`{label}`").isNotNull() & has_letter(F.col(f"`{text}`")))
-    # Keys first, each task keeping few of each language; then the chosen texts.
-    ranks = labelled.select(F.col(f"`{label}`").alias("lang"), F.xxhash64(F.col(f"`{key}`")).alias("at"))
-    languages = [r[0] for r in ranks.groupBy("lang").count().orderBy("lang").collect()]
-    rows = []
-    for language in languages:
-        last = ranks.where(F.col("lang") == language).select("at").orderBy("at").limit(per_language).agg(F.max("at")).first()[0]
-        rows += labelled.where((F.col(f"`{label}`") == language) & (F.xxhash64(F.col(f"`{key}`")) <= last)) \
-            .select(F.substring(F.col(f"`{text}`"), 1, characters).alias("text"), F.lit(language).alias("lang")).limit(per_language).collect()
+    place = F.xxhash64(F.col(f"`{key}`")) / F.lit(2.0 ** 64) + 0.5  # 0 to 1
+    labelled = docs.where(F.col(f"`{label}`").isNotNull() & has_letter(F.col(f"`{text}`"))) \
+        .select(F.col(f"`{label}`").alias("lang"), place.alias("place"), F.col(f"`{text}`").alias("text"))
+    bounds = labelled.groupBy("lang").agg(F.greatest(F.min("place"), 4.0 * per_language / F.count(F.lit(1))).alias("bound"))
+    near = labelled.join(F.broadcast(bounds), "lang").where(F.col("place") <= F.col("bound")) \
+        .select("lang", "place", F.substring("text", 1, characters).alias("text"))
+    order = Window.partitionBy("lang").orderBy("place", "text")
+    rows = near.withColumn("number", F.row_number().over(order)).where(F.col("number") <= per_language).select("text", "lang").collect()
     rows.sort()
     return train([r["text"] for r in rows], [r["lang"] for r in rows], **settings) if rows else None
 
