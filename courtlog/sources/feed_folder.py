@@ -41,13 +41,17 @@ def read_text_lines(spark: SparkSession, path: str, by_source: bool = False) ->
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """source_file and ``header``: the lower-case fields of its first line that names the key columns."""
+    """source_file, ``header``: the lower-case fields of its first line that names the key columns, and ``places``.
+
+    ``places`` has the place in a line, from 0, of each event column, or -1 for a missing one.
+    """
     lowered = F.lower("line")
     named = lines.where(F.forall(F.array(*map(F.lit, KEY_NAMES)), lambda key: F.contains(lowered, key)))
     candidates = named.withColumn("header", split_fields(lowered)).where(
         F.size(F.array_intersect("header", F.array(*map(F.lit, KEY_NAMES)))) == len(KEY_NAMES)
     )
-    return candidates.groupBy("source_file").agg(F.min_by("header", F.struct("split_start", "split_row")).alias("header"))
+    first = candidates.groupBy("source_file").agg(F.min_by("header", F.struct("split_start", "split_row")).alias("header"))
+    return first.withColumn("places", F.array(*[F.array_position("header", name).cast("int") - 1 for name in EVENT_NAMES]))
 
 
 def parse_by_header(lines: DataFrame) -> DataFrame:
@@ -59,8 +63,8 @@ def parse_by_header(lines: DataFrame) -> DataFrame:
     unknown ones are ignored; of two columns with one name the first counts.
     """
     split = lines.join(file_headers(lines), "source_file", "left").withColumn("_f", split_fields(F.col("line")))
-    # Counted from 1; a missing name gives 0, and ``get`` then finds no field.
-    typed = typed_fields({name: F.get("_f", F.array_position("header", name).cast("int") - 1) for name in EVENT_NAMES})
+    # Names are looked up once per file, not per line: typing a field refers to it many times.
+    typed = typed_fields({name: F.get("_f", F.get("places", F.lit(i))) for i, name in enumerate(EVENT_NAMES)})
     whole = F.size("_f") == F.size("header")
     keyed = typed["eventid"].isNotNull() & typed["eventnum"].isNotNull() & typed["game_id"].isNotNull()
     kind = (

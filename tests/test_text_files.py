@@ -11,7 +11,8 @@ from rows import HEADER, event_line
 
 from courtlog import jobs
 from courtlog.plans import analyses, staged
-from courtlog.sources import feed
+from courtlog.sources import feed, feed_folder
+from courtlog.sources.schema import EVENT_NAMES
 from courtlog.sources.text_files import read_feed_files
 
 
@@ -68,3 +69,10 @@ def test_the_season_is_answered_from_the_files_that_arrived_last(spark, scratch_
     lines = {tuple(r.value.split("\t")) for r in spark.read.text(os.path.join(out, "answers")).collect()}
     assert ("top_scorer", "Ann", "", "44.0") in lines and ("high_scorers", "", "", "100.0") in lines
     assert spark.read.parquet(os.path.join(out, "event_log")).count() == 2
+
+
+def test_column_names_are_looked_up_once_per_file(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + event_line(eventid="1", eventnum="1", game_id="G"))
+    parsed = feed_folder.parse_by_header(feed_folder.read_text_lines(spark, scratch_dir))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("array_position(") <= len(EVENT_NAMES)
