@@ -76,3 +76,12 @@ def test_column_names_are_looked_up_once_per_file(spark, scratch_dir):
         fh.write(HEADER + "\n" + event_line(eventid="1", eventnum="1", game_id="G"))
     parsed = feed_folder.parse_by_header(feed_folder.read_text_lines(spark, scratch_dir))
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("array_position(") <= len(EVENT_NAMES)
+
+
+def test_season_answers_are_worked_out_once(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "in"))
+    with open(os.path.join(scratch_dir, "in", "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(HEADER + "\n" + event_line(eventid="1", eventnum="1", game_id="G", period="1", score="0 - 2", pctimestring="0:00"))
+    answers = jobs.answer_files(spark, os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out"))
+    assert answers.count() > 0
+    assert all("/out/answer_table/" in path for path in answers.inputFiles())
