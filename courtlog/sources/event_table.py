@@ -130,7 +130,7 @@ def merge_feed_into_events(game_events: DataFrame, log: DataFrame) -> DataFrame:
     # greatest eventid, then the greatest row (fields in column order, NULL
     # lowest). Each input is read once and shuffled once.
     order = [F.col("origin") == "feed", *[F.col(n) for n in others]]
-    return latest_rows(target.unionByName(source), ["game_id", "eventnum"], order)
+    return latest_rows(target.unionByName(source), ["game_id", "eventnum"], order, spread=["game_id"])
 
 
 def replace_table_data(spark: SparkSession, df: DataFrame, database: str, table: str, versions_root: str) -> str:

@@ -104,7 +104,7 @@ def log_of_files(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     with the greater name counts.
     """
     placed = events.join(arrivals.select("source_file", "arrived_at"), "source_file")
-    return latest_rows(placed, ["game_id", "eventnum"], ["arrived_at", "source_file", "split_start", "split_row"]).select(*EVENT_NAMES)
+    return latest_rows(placed, ["game_id", "eventnum"], ["arrived_at", "source_file", "split_start", "split_row"], spread=["game_id"]).select(*EVENT_NAMES)
 
 
 def file_times(spark: SparkSession, path: str) -> DataFrame:
