@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from rows import HEADER, event_line, events_df, lines_df
 
-from courtlog.sources import feed
+from courtlog.sources import event_table, feed
 
 
 def where_rows_are_read(df) -> str:
@@ -26,3 +26,11 @@ def test_the_latest_versions_are_chosen_after_the_shuffle(spark):
     log = feed.current_log(feed_lines(spark))
     assert "Sort" not in where_rows_are_read(log)
     assert [r.score for r in log.collect()] == ["0 - 3"]
+
+
+def test_repeated_lines_are_dropped_after_the_shuffle(spark):
+    lines = feed_lines(spark)
+    parsed = event_table.parsed_load(lines.union(lines))
+    below = where_rows_are_read(parsed)
+    assert "Sort" not in below and "Aggregate" not in below
+    assert parsed.count() == 4
