@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from rows import HEADER, event_line, events_df, lines_df
 
+from courtlog.plans import events
 from courtlog.sources import event_table, feed
 
 
@@ -34,3 +35,15 @@ def test_repeated_lines_are_dropped_after_the_shuffle(spark):
     below = where_rows_are_read(parsed)
     assert "Sort" not in below and "Aggregate" not in below
     assert parsed.count() == 4
+
+
+def table_rows(spark):
+    row = {"eventid": 1, "eventnum": 1, "game_id": "G", "period": 1}
+    return events_df(spark, [row, row, row | {"score": ""}, row | {"period": None}])
+
+
+def test_copies_are_counted_after_the_shuffle(spark):
+    clean = events.clean_event_table(table_rows(spark))
+    below = where_rows_are_read(clean)
+    assert "Sort" not in below and "Aggregate" not in below
+    assert {(r.score, r.copies) for r in clean.collect()} == {(None, 2), ("", 1)}
