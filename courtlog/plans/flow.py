@@ -242,7 +242,9 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
         | (F.lag("_scored").over(pw) & ~F.col("_free")),
         F.lit(True),
     )
-    side_team = F.mode("_team").over(Window.partitionBy("game_id", "side"))
+    # Both sides' teams over the whole game, so that its rows keep their order and are sorted once.
+    home, visitor = (F.mode(F.when(F.col("side") == side, F.col("_team"))).over(Window.partitionBy("game_id")) for side in ("home", "visitor"))
+    side_team = F.when(F.col("side") == "home", home).otherwise(visitor)
     stepped = gained.select("*", boundary.cast("int").alias("_new"), side_team.alias("_side_team")).withColumn("possession", F.sum("_new").over(pw.rowsBetween(Window.unboundedPreceding, 0)))
     return stepped.groupBy("game_id", "possession").agg(
         F.first("period").alias("period"),

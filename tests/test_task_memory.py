@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from rows import HEADER, event_line, events_df, lines_df
 
-from courtlog.plans import events
+from courtlog.plans import events, flow
 from courtlog.sources import event_table, feed
 
 
@@ -47,3 +47,9 @@ def test_copies_are_counted_after_the_shuffle(spark):
     below = where_rows_are_read(clean)
     assert "Sort" not in below and "Aggregate" not in below
     assert {(r.score, r.copies) for r in clean.collect()} == {(None, 2), ("", 1)}
+
+
+def test_possessions_need_one_shuffle(spark):
+    found = flow.possession_segmentation(events.distinct_events(table_rows(spark)))
+    below = where_rows_are_read(found)
+    assert "Sort" not in below and "Aggregate" not in below
