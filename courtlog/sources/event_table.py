@@ -30,6 +30,10 @@ from courtlog.sources import feed
 from courtlog.sources.schema import EVENT_DDL, EVENT_NAMES
 
 
+# The fields that decide, in this order, which of several rows with one key is kept.
+VALUE_NAMES = [name for name in EVENT_NAMES if name not in ("game_id", "eventnum")]
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -125,11 +129,10 @@ def merge_feed_into_events(game_events: DataFrame, log: DataFrame) -> DataFrame:
     """
     target = game_events.where(valid_event()).select(*EVENT_NAMES, F.lit("table").alias("origin"))
     source = log.select(*EVENT_NAMES, F.lit("feed").alias("origin"))
-    others = [n for n in EVENT_NAMES if n not in ("game_id", "eventnum")]
     # One ranked pick per key over both inputs: the feed first, then the
     # greatest eventid, then the greatest row (fields in column order, NULL
     # lowest). Each input is read once and shuffled once.
-    order = [F.col("origin") == "feed", *[F.col(n) for n in others]]
+    order = [F.col("origin") == "feed", *[F.col(n) for n in VALUE_NAMES]]
     return latest_rows(target.unionByName(source), ["game_id", "eventnum"], order, spread=["game_id"])
 
 

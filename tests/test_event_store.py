@@ -8,6 +8,7 @@ import uuid
 from rows import events_df
 
 from courtlog.sources.event_store import create_event_store, merge_by_day
+from courtlog.sources.schema import EVENT_SCHEMA
 
 
 def files_by_day(spark, table):
@@ -35,3 +36,20 @@ def test_only_changed_days_get_new_files(spark, scratch_dir):
     assert merge_by_day(spark, table, log, moved, scratch_dir).where("rewritten").count() == 0
     assert files_by_day(spark, table) == after
     assert spark.table(table).count() == 6
+
+
+def test_a_merge_works_out_the_log_once(spark, scratch_dir):
+    rows = [{"game_id": "a", "eventid": n, "eventnum": n, "period": 1} for n in (1, 2, 3)]
+    schedule = spark.createDataFrame([("a", "2026-01-02")], "game_id string, day string").selectExpr("game_id", "cast(day AS date) AS game_date")
+    spark.sql("CREATE DATABASE IF NOT EXISTS courtlog")
+    table = f"courtlog.store_{uuid.uuid4().hex}"
+    create_event_store(spark, table, events_df(spark, rows[:1]), schedule, scratch_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    log = spark.createDataFrame(events_df(spark, rows).rdd.map(count), EVENT_SCHEMA)
+    assert [(r.new_events, r.changed_events) for r in merge_by_day(spark, table, log, schedule, scratch_dir).collect()] == [(2, 0)]
+    assert seen.value == len(rows)
