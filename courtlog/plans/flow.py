@@ -211,11 +211,13 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
     start_eventnum, end_eventnum, plays, points.
     """
     v, h = score_parts("score")
-    w = Window.partitionBy("game_id").orderBy(*SCORE_ORDER)
+    # Of rows of one event, those without a score come first, so that their order is always the same.
+    order = (*SCORE_ORDER, "score")
+    w = Window.partitionBy("game_id").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     plays = events.where(F.col("period").isNotNull()).select(
         "game_id",
-        *SCORE_ORDER,
+        *order,
         F.col("player1_team_nickname").alias("_team"),
         acting_side().alias("_acting"),
         F.contains(F.concat_ws(" ", "homedescription", "visitordescription"), F.lit("Free Throw")).alias("_free"),
@@ -224,14 +226,14 @@ def possession_segmentation(events: DataFrame) -> DataFrame:
     )
     filled = plays.select(
         "game_id",
-        *SCORE_ORDER,
+        *order,
         F.when(F.col("_acting").isNotNull(), F.col("_team")).alias("_team"),
         "_free",
         F.last("_acting", ignorenulls=True).over(upto).alias("side"),
         F.coalesce(F.last("_v", ignorenulls=True).over(upto), F.lit(0)).alias("_vs"),
         F.coalesce(F.last("_h", ignorenulls=True).over(upto), F.lit(0)).alias("_hs"),
     ).where(F.col("side").isNotNull())
-    pw = Window.partitionBy("game_id").orderBy(*SCORE_ORDER)
+    pw = Window.partitionBy("game_id").orderBy(*order)
     gained = filled.select(
         "*",
         (F.col("_vs") - F.lag("_vs", 1, 0).over(pw)).alias("_dv"),

@@ -53,3 +53,11 @@ def test_possessions_need_one_shuffle(spark):
     found = flow.possession_segmentation(events.distinct_events(table_rows(spark)))
     below = where_rows_are_read(found)
     assert "Sort" not in below and "Aggregate" not in below
+
+
+def test_rows_of_one_event_have_a_fixed_order(spark):
+    shot = {"eventid": 1, "eventnum": 1, "game_id": "G", "period": 1, "homedescription": "Ann Layup (2 PTS)", "player1_team_nickname": "Hens"}
+    rows = [shot, shot | {"score": "0 - 2"}]
+    for given in (rows, rows[::-1]):
+        found = flow.possession_segmentation(events_df(spark, given).coalesce(1)).collect()
+        assert [(r.plays, r.points) for r in found] == [(2, 2)]
