@@ -27,22 +27,28 @@ def player_stints(log: DataFrame) -> DataFrame:
     Coming in while on the floor, or going out while off it, changes nothing.
 
     Only a period's baskets and a player's changes in a period are gathered
-    into arrays; both are bounded by the length of a period.
+    into arrays; both are bounded by the length of a period. A task that
+    gathers arrays holds the rows it reads, so all other plays are first summed
+    up, to one row for a period and one for a player in it.
     """
     changes = F.coalesce(F.col("homedescription").startswith("SUB:"), F.lit(False)) | F.coalesce(F.col("visitordescription").startswith("SUB:"), F.lit(False))
     changes = changes & ~F.col("player1_id").eqNullSafe(F.col("player2_id"))
     plays = log.where("period IS NOT NULL")
-    periods = plays.select("game_id", "period", "eventnum", F.col("player1_team_id").alias("team_id"), _play_points().alias("points")) \
-        .groupBy("game_id", "period").agg(
-            F.min("eventnum").alias("first_event"), F.max("eventnum").alias("last_event"),
-            F.array_agg(F.when(F.col("team_id").isNotNull() & (F.col("points") > 0), F.struct("eventnum", "team_id", "points"))).alias("baskets"))
+    scored = F.col("player1_team_id").isNotNull() & (_play_points() > 0)
+    periods = plays.groupBy("game_id", "period", F.when(scored, F.col("player1_team_id")).alias("team_id"), F.when(scored, F.col("eventnum")).alias("basket")).agg(
+        F.min("eventnum").alias("first_event"), F.max("eventnum").alias("last_event"), F.sum(_play_points()).alias("points"),
+    ).groupBy("game_id", "period").agg(
+        F.min("first_event").alias("first_event"), F.max("last_event").alias("last_event"),
+        F.array_agg(F.when(F.col("basket").isNotNull(), F.struct(F.col("basket").alias("eventnum"), "team_id", "points"))).alias("baskets"))
 
     # comes_in: true or false where the event is a change of this player, else NULL.
     named = plays.select("game_id", "period", "eventnum", F.inline(F.array(*[
         F.struct(
             F.col(f"{slot}_id").alias("player_id"), F.col(f"{slot}_team_id").alias("team_id"),
             F.when(changes & F.lit(slot != "player3"), F.lit(slot == "player2")).alias("comes_in"))
-        for slot in SLOTS]))).where("player_id <> 0")
+        for slot in SLOTS]))).where("player_id <> 0").groupBy(
+            "game_id", "period", "player_id", "comes_in", F.when(F.col("comes_in").isNotNull(), F.col("eventnum")).alias("change"),
+    ).agg(F.min("eventnum").alias("eventnum"), F.max("team_id").alias("team_id"))
     in_period = named.groupBy("game_id", "period", "player_id").agg(
         F.max("team_id").alias("team_id"),
         F.min(F.struct("eventnum", (~F.coalesce("comes_in", F.lit(False))).alias("on_before"))).alias("first_named"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from rows import HEADER, event_line, events_df, lines_df
 
-from courtlog.plans import events, flow
+from courtlog.plans import events, flow, stints
 from courtlog.sources import event_table, feed
 
 
@@ -61,3 +61,19 @@ def test_rows_of_one_event_have_a_fixed_order(spark):
     for given in (rows, rows[::-1]):
         found = flow.possession_segmentation(events_df(spark, given).coalesce(1)).collect()
         assert [(r.plays, r.points) for r in found] == [(2, 2)]
+
+
+def test_arrays_of_stints_are_gathered_from_summed_up_rows(spark):
+    ann = {"game_id": "G", "period": 1, "player1_id": 1, "player1_team_id": 10}
+    bea = {"player2_id": 2, "player2_team_id": 10}
+    found = stints.player_stints(events_df(spark, [
+        ann | {"eventid": 1, "eventnum": 1},
+        ann | {"eventid": 2, "eventnum": 2, "homedescription": "Ann Layup (2 PTS)"},
+        ann | bea | {"eventid": 3, "eventnum": 3, "homedescription": "SUB: Bea FOR Ann"},
+        ann | {"eventid": 4, "eventnum": 4, "player1_id": 2, "homedescription": "Bea 3PT Jump Shot (3 PTS)"},
+    ]))
+    shuffled = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(")
+    where_read = [part.split("Scan")[0] for part in shuffled if "Scan" in part]
+    assert len(where_read) == 2
+    assert all("HashAggregate" in part and "ObjectHashAggregate" not in part and "Sort" not in part for part in where_read)
+    assert {(r.player_id, r.start_eventnum, r.end_eventnum, r.points_for, r.points_against) for r in found.collect()} == {(1, 1, 3, 2, 0), (2, 3, 4, 3, 0)}
