Feed lines are parsed by code that the JVM compiles

Symptom: player_points_stream and every other query over the feed spend most of their JVM time on parsing lines.
Evidence: the code generated for a line had a method of 15,626 bytes (8,714 for the columns of player_points_stream). The JVM only interprets methods over 8,000 bytes. Long expressions typed the integer fields, and the carriage return was removed up to four times.
Fix: one short expression reads an integer field, and the carriage return is removed once. The largest method now has 6,037 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 806 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 7984 -> 3228 s, shuffle 4.75 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 74 -> 30 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1803 -> 767 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -46,22 +46,9 @@ def _clean_field(raw: Column) -> Column:
     return F.when(value != "", value)
 
 
-_DIGITS = tuple("0123456789")
-
-
 def _int_field(text: Column) -> Column:
-    """Integer value of a cleaned field, which may end in ".0"; NULL if not an integer.
-
-    Accepts exactly an optional minus and digits: ``try_cast`` does the parsing, and checking the
-    first and last characters rejects the leading '+' and surrounding
-    whitespace that a cast would otherwise let through. No regular
-    expression runs per field.
-    """
-    body = F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
-    first = body.substr(1, 1)
-    last = F.substring(body, -1, 1)
-    shape_ok = (first.isin(*_DIGITS) | (first == "-")) & last.isin(*_DIGITS)
-    return F.when(shape_ok, body.try_cast("int"))
+    """Integer value of a cleaned field, which may end in ".0"; NULL if not an integer."""
+    return F.regexp_extract(text, r"^(-?[0-9]+)(\.0)?\z", 1).try_cast("int")
 
 
 def split_fields(text: Column) -> Column:
@@ -92,11 +79,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     second copy of the parsing expressions.
     """
     meta = ["source_file", "line_no", "received_at", "line"]
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    split = lines.select(
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.regexp_replace(line, r"\r\z", "")).otherwise(line)
+    split = lines.select(*meta, text.alias("_text")).select(
         *meta,
-        (F.trim(text) == "").alias("_blank"),
-        split_fields(text).alias("_f"),
+        (F.trim("_text") == "").alias("_blank"),
+        split_fields(F.col("_text")).alias("_f"),
     )
     field = {name: F.get(F.col("_f"), i) for i, name in enumerate(EVENT_NAMES)}
     typed = typed_fields(field)

@@ -128,3 +128,23 @@ def test_current_log_matches_a_line_by_line_csv_reading(spark, name):
     log = feed.current_log(tables.read_event_lines(spark, folder))
     got = sorted(tuple(str(v) for v in row) for row in log.collect())
     assert got == _brute_force_current_log(os.path.join(folder, "event_lines.parquet"))
+
+
+def test_integers_are_read_from_whole_numbers_only(spark):
+    texts = {"7": 7, "-7": -7, "007": 7, "7.0": 7, "2147483647": 2147483647, "2147483648": None, "+7": None, "7.5": None, "7.00": None,
+             "7 .0": None, "\t7": None, "-": None, ".0": None, "": None, "seven": None}
+    lines = [event_line(eventid=1, eventnum=n, game_id="G", period=text) for n, text in enumerate(texts)]
+    parsed = feed.parse_lines(lines_df(spark, {"f.csv": lines})).orderBy("eventnum").collect()
+    assert dict(zip(texts, (r.period for r in parsed))) == texts
+
+
+def test_a_missing_line_is_no_event(spark):
+    missing = lines_df(spark, {"f.csv": ["x"]}).selectExpr("source_file", "line_no", "received_at", "cast(NULL AS string) AS line")
+    assert feed.accepted_events(missing).count() == 0
+
+
+def test_the_code_for_a_line_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of over 8,000 bytes, which makes parsing several times slower."""
+    feed.accepted_events(lines_df(spark, {"f.csv": [HEADER]})).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
