season_from_feed_files answers from the scored plays instead of the whole log

Symptom: season_from_feed_files reads 17.1 million rows for 1.6 million feed lines.
Evidence: each of the six answers scans the whole event log. Five of them only use plays that score or show a score or margin, 0.42 of 1.54 million rows.
Fix: these plays are stored once with the 11 columns needed, and the five answers read them. Only the share of high scorers reads the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2253 -> 1808 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 6.43 GB, longest task 77 -> 41 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 10100 -> 6767 s, shuffle 28.32 -> 28.31 GB, spill 0.00 -> 0.00 GB, read 41.00 -> 38.60 GB, longest task 53 -> 45 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2038 -> 1738 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 6.43 GB, longest task 66 -> 37 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -97,7 +97,7 @@ def answer_files(spark: SparkSession, path: str, out: str, arrivals: DataFrame |
     """Answer the season's six questions from a folder of feed text files.
 
     Writes the parsed lines and rejects to ``out/lines``, the log to
-    ``out/event_log`` and the answers to ``out/answer_table`` and, as
+    ``out/event_log``, its scored plays to ``out/scored_plays`` and the answers to ``out/answer_table`` and, as
     tab-separated text, to ``out/answers``; returns the stored answers, so that
     they are worked out once. ``arrivals`` tells when each file arrived, by
     default when it was last written.
@@ -105,8 +105,10 @@ def answer_files(spark: SparkSession, path: str, out: str, arrivals: DataFrame |
     lines = feed_folder.parse_feed_folder(spark, path, os.path.join(out, "lines"), by_source)
     log_path = os.path.join(out, "event_log")
     write_table(feed_folder.log_of_files(lines, arrivals or feed_folder.file_times(spark, path)), log_path)
+    log, plays_path = spark.read.parquet(log_path), os.path.join(out, "scored_plays")
+    write_table(analyses.scored_plays(log), plays_path)
     answers_path = os.path.join(out, "answer_table")
-    write_table(analyses.season_answers(spark.read.parquet(log_path)), answers_path)
+    write_table(analyses.season_answers(log, spark.read.parquet(plays_path)), answers_path)
     answers = spark.read.parquet(answers_path)
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in answers.columns]
     staged.write_lines(answers.select(F.concat_ws("\t", *fields).alias("line"), "question", "subject", "period"),

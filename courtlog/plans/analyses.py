@@ -147,24 +147,35 @@ def losses_per_team(events: DataFrame, text_order: bool = False) -> DataFrame:
     return outcomes.groupBy("loser").agg(F.count(F.lit(1)).alias("losses"))
 
 
-def season_answers(log: DataFrame) -> DataFrame:
+def scored_plays(log: DataFrame) -> DataFrame:
+    """The plays that count for points and results, which score or show a score or margin, with the columns needed for them."""
+    return log.where(scoring_event() | F.col("score").isNotNull() | F.col("scoremargin").isNotNull()).select(
+        "game_id", "eventid", "eventnum", "period", "pctimestring", "homedescription", "visitordescription",
+        "score", "scoremargin", "player1_name", "player1_team_nickname",
+    )
+
+
+def season_answers(log: DataFrame, plays: DataFrame | None = None) -> DataFrame:
     """The answers to all six season questions in one table: question, subject, period and value.
 
     The subject is a team or player, the period a quarter; both are NULL where
-    a question has none.
+    a question has none. ``plays`` are the stored ``scored_plays`` of the log:
+    with them, only the share of high scorers, which counts all players, reads the whole log.
     """
+    plays = log if plays is None else plays
+
     def answer(question: str, found: DataFrame, value: str, subject: str | None = None, period: str | None = None) -> DataFrame:
         return found.select(
             F.lit(question).alias("question"), (F.col(subject) if subject else F.lit(None)).cast("string").alias("subject"),
             (F.col(period) if period else F.lit(None)).cast("int").alias("period"), F.col(value).cast("double").alias("value"))
 
     answers = [
-        answer("best_period", best_period_per_team(log), "points", "team", "period"),
-        answer("top_scorer", top_scorer(log), "total_points", "player_name"),
-        answer("top_teams", top_teams(log), "total_score", "team_name"),
-        answer("period_average", avg_points_per_period(log), "average_score", period="quarter"),
+        answer("best_period", best_period_per_team(plays), "points", "team", "period"),
+        answer("top_scorer", top_scorer(plays), "total_points", "player_name"),
+        answer("top_teams", top_teams(plays), "total_score", "team_name"),
+        answer("period_average", avg_points_per_period(plays), "average_score", period="quarter"),
         answer("high_scorers", high_scorer_share(log), "percentage"),
-        answer("losses", losses_per_team(log), "losses", "loser"),
+        answer("losses", losses_per_team(plays), "losses", "loser"),
     ]
     return reduce(DataFrame.unionByName, answers)
 

@@ -119,3 +119,19 @@ def test_season_job_parses_once_and_matches_the_reports(spark, scratch_dir):
         assert sorted(written.collect()) == sorted(direct.collect()), name
     with pytest.raises(AnalysisException):
         jobs.season(spark, folder, scratch_dir)  # the log folder exists now
+
+
+def test_season_answers_read_the_log_once(spark, scratch_dir):
+    """Made-up plays, some without a team, period, text or score."""
+    play = {"game_id": "G", "period": 1, "player1_id": 1, "player1_name": "Ann", "player1_team_nickname": "Owls"}
+    rows = [play | {"visitordescription": "Ann (2 PTS)", "score": "2 - 0", "scoremargin": "-2"}, play | {"homedescription": "Bea (41 PTS)", "player1_id": 2, "player1_name": None},
+            play | {"pctimestring": "0:00", "score": "2 - 41"}, play | {"scoremargin": "39", "player1_team_nickname": None}, play | {"score": "", "period": None},
+            play | {"player2_id": 3}, play | {"game_id": None, "score": "5 - 5"}, play | {"game_id": None, "homedescription": "Cat (5 PTS)", "player1_team_nickname": None}]
+    log_path, plays_path = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "plays")
+    events_df(spark, [row | {"eventid": n, "eventnum": n} for n, row in enumerate(rows)]).write.parquet(log_path)
+    log = spark.read.parquet(log_path)
+    analyses.scored_plays(log).write.parquet(plays_path)
+    answers = analyses.season_answers(log, spark.read.parquet(plays_path))
+    scans = [line for line in answers._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    assert len(scans) == 6 and sum(log_path in scan for scan in scans) == 1
+    assert Counter(answers.collect()) == Counter(analyses.season_answers(log).collect())
